@@ -40,15 +40,17 @@ def stratified_split(
     seed: int = 42,
     key_cols: list[str] | None = None,
     split_col: str = "split",
+    quotas: dict | None = None,
 ) -> DataFrame:
     """Every row once with ``split`` = 'test' or 'train'; per class exactly its test quota is 'test'.
 
     ``key_cols`` identify a row for hashing (default: all columns, for tables without a key).  The
-    same seed and input give the same split.
+    same seed and input give the same split.  ``quotas`` (test rows per class) overrides the
+    proportional quota, e.g. to draw a seeded sample of an exact size.
     """
     keys = key_cols or df.columns
     counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-    quotas = test_quotas(counts, test_fraction)
+    quotas = quotas if quotas is not None else test_quotas(counts, test_fraction)
     n = max(sum(counts.values()), 1)
     bits = min(16, max(6, int(math.log2(max(n // 50_000, 1))) + 6))
     quota = F.create_map(*[x for c, q in quotas.items() for x in (F.lit(c), F.lit(q))]) if quotas else F.create_map()

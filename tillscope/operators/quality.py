@@ -86,5 +86,5 @@ def class_histogram(df: DataFrame, value: str = "Amount", label: str = "Class",
 def coerce_numeric(df: DataFrame, column: str) -> DataFrame:
     """Parse a text column as a decimal number after trimming; rows that do not parse are dropped."""
     text = F.trim(F.col(column))
-    parsed = F.when(text.rlike(NUMBER_TEXT), F.try_cast(text, "double"))
+    parsed = F.when(text.rlike(NUMBER_TEXT), text.try_cast("double"))
     return df.withColumn(column, parsed).filter(F.col(column).isNotNull() & ~F.isnan(F.col(column)))
