@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tillscope.functions import pct
 from tillscope.operators.commerce import FUNNEL_FLAGS, funnel_rates
@@ -81,7 +81,8 @@ def ingest_transactions(spark: SparkSession, source: str, table: str, checkpoint
         .start()
     )
     _drain(query)
-    return spark.read.schema(TRANSACTIONS.add("transaction_date", "date")).parquet(table).select(*TRANSACTION_COLUMNS)
+    stored = StructType([*TRANSACTIONS.fields, StructField("transaction_date", DateType())])
+    return spark.read.schema(stored).parquet(table).select(*TRANSACTION_COLUMNS)
 
 
 def _versioned_sink(table: str):
