@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions import (
@@ -78,20 +78,23 @@ def conversion_funnel(sessions: DataFrame, as_of: str | dt.datetime = "2026-07-0
 
 
 def conversion_funnel_approx(
-    sessions: DataFrame, as_of: str | dt.datetime = "2026-07-01", months: int = 3, rsd: float = 0.005
+    sessions: DataFrame, as_of: str | dt.datetime = "2026-07-01", months: int = 3, lg_config_k: int = 16
 ) -> DataFrame:
-    """The funnel with HyperLogLog++ distinct session counts (relative standard deviation ``rsd``).
+    """The funnel with HyperLogLog distinct session counts (DataSketches, 2^lg_config_k buckets).
 
-    No shuffle by session: each task keeps one fixed-size sketch per channel and stage, so the cost
-    is one scan however many sessions the log holds.
+    lg_config_k = 16 gives a relative standard error of about 0.4%, so a 2% error bound is about
+    five standard errors.  No shuffle by session: each task keeps one compact sketch per channel and
+    stage and only sketches are exchanged, however many sessions the log holds.  Small counts are
+    exact (the sketch lists values until it fills).
     """
     scoped = sessions_since(sessions, as_of, months)
+
+    def distinct(c: Column) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k))
+
     counts = scoped.groupBy("acquisition_channel").agg(
-        F.approx_count_distinct("session_id", rsd).alias("sessions"),
-        *[
-            F.approx_count_distinct(F.when(F.col(flag) == 1, F.col("session_id")), rsd).alias(name)
-            for flag, name in FUNNEL_FLAGS
-        ],
+        distinct(F.col("session_id")).alias("sessions"),
+        *[distinct(F.when(F.col(flag) == 1, F.col("session_id"))).alias(name) for flag, name in FUNNEL_FLAGS],
     )
     return funnel_rates(counts)
 
