@@ -13,10 +13,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def scalars(one_row: DataFrame) -> dict[str, F.Column]:
+    """The values of a one-row DataFrame (an aggregate) as typed literal columns.
+
+    Runs the aggregate once; only that single row reaches the driver.
+    """
+    row = one_row.first()
+    return {
+        f.name: F.lit(row[f.name] if row is not None else None).cast(f.dataType) for f in one_row.schema.fields
+    }
+
+
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row DataFrame to every row (broadcast hash join on a constant key)."""
-    key = "__one__"
-    return df.withColumn(key, F.lit(1)).join(F.broadcast(one_row.withColumn(key, F.lit(1))), key).drop(key)
+    """Attach the values of a one-row aggregate to every row of ``df`` as literal columns.
+
+    Binding the values as constants keeps the plan a plain projection (no join), and Catalyst can
+    fold them into filters and expressions downstream.
+    """
+    return df.withColumns(scalars(one_row))
 
 
 def range_edges(df: DataFrame, col: str, buckets: int) -> list:
