@@ -356,3 +356,32 @@ def seller_delivery(
         round_half_up(pct("on_time_deliveries", "total_orders"), 2).alias("on_time_delivery_pct"),
         round_half_up(ratio("score_sum", "score_n"), 2).alias("avg_review_score"),
     )
+
+
+def seller_delivery_trend(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Monthly delivery performance per seller, with the change of on-time % since its previous month present.
+
+    Delivered orders with a delivery date, each counted once per seller, by purchase month: orders,
+    mean delivery days (midnights from purchase to delivery), on-time orders and on-time %.  The
+    window runs over the per-seller monthly aggregate (at most one row per calendar month).
+    """
+    seller_orders = items.select("seller_id", "order_id").dropDuplicates()
+    dated = (
+        delivered_orders(orders)
+        .filter(F.col("order_delivered_customer_date").isNotNull())
+        .select("order_id", month_start("order_purchase_timestamp").alias("month"),
+                F.datediff(F.to_date("order_delivered_customer_date"), F.to_date("order_purchase_timestamp")).alias("days"),
+                F.when(F.col("order_delivered_customer_date") <= F.col("order_estimated_delivery_date"), 1).otherwise(0)
+                .alias("on_time"))
+    )
+    monthly = seller_orders.join(dated, "order_id", "inner").groupBy("seller_id", "month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("days").alias("days_sum"),
+        F.sum("on_time").alias("on_time_orders"),
+    )
+    on_time_pct = pct("on_time_orders", "orders")
+    prev = Window.partitionBy("seller_id").orderBy("month")
+    return monthly.select(
+        "seller_id", "month", "orders", ratio("days_sum", "orders").alias("avg_delivery_days"),
+        F.col("on_time_orders").cast("long").alias("on_time_orders"), on_time_pct.alias("on_time_pct"),
+    ).withColumn("on_time_change_pts", F.col("on_time_pct") - F.lag("on_time_pct").over(prev))

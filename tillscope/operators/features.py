@@ -3,8 +3,9 @@
 The split orders each class by a seeded 64-bit hash of the row and sends the first quota of rows to
 the test set.  To avoid one sort per class in a single task, rows are cut into hash ranges (the top
 bits of the hash, so range order is hash order); a small (class, range) count table tells which
-ranges are wholly test or train, and a window partitioned by (class, range) ranks rows inside the
-one boundary range.  Only class counts (one number per class) come to the driver.
+ranges are wholly test or train.  Only the rows of each class's one boundary range are shuffled and
+ranked; every other row keeps its partition.  Only class counts (one number per class) come to the
+driver.
 """
 
 from __future__ import annotations
@@ -65,10 +66,13 @@ def stratified_split(
     ranges = ranges.withColumn("__before", F.coalesce(F.sum("__nr").over(before), F.lit(0))).withColumn(
         "__q", quota[F.col(label)]
     )
-    tagged = hashed.join(F.broadcast(ranges), [label, "__r"])
+    whole = F.when(F.col("__before") + F.col("__nr") <= F.col("__q"), "test").when(F.col("__before") >= F.col("__q"), "train")
+    tagged = hashed.join(F.broadcast(ranges.withColumn("__whole", whole)), [label, "__r"])
+    settled = tagged.filter(F.col("__whole").isNotNull()).withColumn(split_col, F.col("__whole"))
+    boundary = tagged.filter(F.col("__whole").isNull())
     rank = F.row_number().over(Window.partitionBy(label, "__r").orderBy("__h", "__h2"))
-    is_test = (F.col("__before") + rank) <= F.col("__q")
-    return tagged.withColumn(split_col, F.when(is_test, "test").otherwise("train")).select(*df.columns, split_col)
+    ranked = boundary.withColumn(split_col, F.when(F.col("__before") + rank <= F.col("__q"), "test").otherwise("train"))
+    return settled.select(*df.columns, split_col).unionByName(ranked.select(*df.columns, split_col))
 
 
 def standardize(df: DataFrame, columns: list[str], split_col: str = "split", fit_on: str = "train", suffix: str = "_scaled") -> DataFrame:

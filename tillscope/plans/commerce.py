@@ -488,3 +488,23 @@ LEFT JOIN sz ON sz.cohort_month = g.cohort_month
 COMMERCE_TABLE_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in SHOP_TABLES
 )
+
+
+def seller_delivery_trend_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly on-time % and delivery days per seller with the change since the previous month present."""
+    t = read_tables(spark, folder, ["order_items", "shop_orders"])
+    return commerce.seller_delivery_trend(t["order_items"], t["shop_orders"])
+
+
+SELLER_DELIVERY_TREND_SQL = f"""
+WITH so AS (SELECT DISTINCT seller_id, order_id FROM order_items),
+d AS (SELECT order_id, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS month,
+             date_diff('day', CAST(order_purchase_timestamp AS DATE), CAST(order_delivered_customer_date AS DATE)) AS days,
+             CASE WHEN order_delivered_customer_date <= order_estimated_delivery_date THEN 1 ELSE 0 END AS on_time
+      FROM shop_orders WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL),
+m AS (SELECT so.seller_id, d.month, count(*) AS orders, sum(d.days) AS days_sum, sum(d.on_time) AS on_time_orders
+      FROM so JOIN d ON d.order_id = so.order_id GROUP BY 1, 2),
+p AS (SELECT seller_id, month, orders, {div('days_sum', 'orders')} AS avg_delivery_days,
+             CAST(on_time_orders AS BIGINT) AS on_time_orders, {pct('on_time_orders', 'orders')} AS on_time_pct FROM m)
+SELECT *, on_time_pct - lag(on_time_pct) OVER (PARTITION BY seller_id ORDER BY month) AS on_time_change_pts FROM p
+"""
