@@ -151,3 +151,27 @@ SELECT names.tier, CAST(names.tier_order AS INTEGER) AS tier_order, count(t.labe
        100.0::DOUBLE * count(CASE WHEN t.label = 1 THEN 1 END) / NULLIF(count(t.label), 0)::DOUBLE AS positive_rate_pct
 FROM names LEFT JOIN t ON t.tier_order = names.tier_order GROUP BY names.tier, names.tier_order
 """
+
+ALERT_CLASSIFIER_KPIS_SQL = f"""
+WITH s AS ({_LABELLED}),
+c AS (SELECT count(CASE WHEN score >= 0.5 AND label = 1 THEN 1 END) AS tp, count(CASE WHEN score >= 0.5 AND label = 0 THEN 1 END) AS fp,
+             count(CASE WHEN score < 0.5 AND label = 1 THEN 1 END) AS fn, count(CASE WHEN score < 0.5 AND label = 0 THEN 1 END) AS tn
+      FROM s),
+m AS (SELECT *, CAST(tp AS DOUBLE) / NULLIF(tp + fn, 0) AS recall, CAST(tp AS DOUBLE) / NULLIF(tp + fp, 0) AS precision,
+             CAST(fp AS DOUBLE) / NULLIF(fp + tn, 0) AS false_positive_rate FROM c)
+SELECT 0.5::DOUBLE AS threshold, tp, fp, fn, tn, recall, precision, false_positive_rate,
+       2 * precision * recall / NULLIF(precision + recall, 0) AS f1, ({ALERT_ROC_AUC_SQL.replace("SELECT (SELECT count(*) FROM p) AS positives, (SELECT count(*) FROM n) AS negatives,", "SELECT")}) AS roc_auc
+FROM m
+"""
+
+ALERT_THRESHOLD_TRADEOFF_SQL = f"""
+WITH w AS ({_SWEEP}),
+p AS (SELECT count(*) AS total FROM ({_LABELLED}) s WHERE label = 1),
+b AS (SELECT * FROM w ORDER BY f1 DESC, threshold LIMIT 1),
+d AS (SELECT * FROM w WHERE abs(threshold - 0.5) < 1e-9)
+SELECT d.threshold AS default_threshold, d.f1 AS default_f1, d.recall AS default_recall,
+       d.false_positives AS default_false_positives, d.tp AS default_caught,
+       b.threshold AS best_threshold, b.f1 AS best_f1, b.recall AS best_recall, b.false_positives AS best_false_positives,
+       b.tp AS best_caught, p.total AS total_positives, b.false_positives - d.false_positives AS fp_change
+FROM d, b, p
+"""

@@ -97,8 +97,7 @@ def card_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 def card_deduplicate(spark: SparkSession, folder: str) -> DataFrame:
     """Write the deduplicated card table and return it; logs rows and frauds left."""
-    out = scratch_path(spark, "card_transactions_dedup")
-    write_table(deduplicated_cards(spark, folder), out)
+    out = write_table(deduplicated_cards(spark, folder), scratch_path(spark, "card_transactions_dedup"))
     clean = spark.read.parquet(out).select(*SOURCE_COLUMNS)
     stats = clean.agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col(LABEL) == 1, 1)).alias("frauds")).first()
     log.info("deduplicated card transactions: %d rows, %d frauds", stats["rows"], stats["frauds"])

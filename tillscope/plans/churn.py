@@ -313,3 +313,27 @@ SUBSCRIBERS_DESCRIBE_NUMERIC_SQL = " UNION ALL ".join(
        quantile_cont({c}::DOUBLE, 0.75) AS p75, max({c}::DOUBLE) AS max FROM subscribers"""
     for c in NUMERIC_SUMMARY
 )
+
+_TEXT_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+SUBSCRIBERS_TOTAL_CHARGES_CLEAN_SQL = f"""
+SELECT customerID, gender, SeniorCitizen, Partner, Dependents, tenure, PhoneService, MultipleLines, InternetService,
+       OnlineSecurity, OnlineBackup, DeviceProtection, TechSupport, StreamingTV, StreamingMovies, Contract,
+       PaperlessBilling, PaymentMethod, MonthlyCharges, CAST(trim(TotalCharges) AS DOUBLE) AS TotalCharges, Churn
+FROM subscribers WHERE regexp_full_match(TotalCharges, '{_TEXT_NUMBER}')
+"""
+
+SUBSCRIBERS_MISSING_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{f.name}' AS column_name, count(*) FILTER (WHERE {f.name} IS NULL"
+    + (f" OR isnan({f.name})" if f.dataType.simpleString() == "double" else "")
+    + ") AS missing FROM subscribers"
+    for f in SUBSCRIBERS.fields
+)
+
+CHURN_EXPLORATION_JOB_SQL = f"""
+SELECT 'overall' AS dimension, 'all' AS level, count(*) AS customers, count(CASE WHEN Churn = 'Yes' THEN 1 END) AS churned,
+       100.0::DOUBLE * count(CASE WHEN Churn = 'Yes' THEN 1 END) / NULLIF(count(*), 0)::DOUBLE AS churn_rate_pct
+FROM subscribers
+UNION ALL SELECT * FROM ({CHURN_RATE_BY_GROUP_SQL})
+UNION ALL SELECT 'tenure_band', tenure_band, customers, churned, churn_rate_pct FROM ({CHURN_RATE_BY_TENURE_BAND_SQL})
+"""

@@ -335,12 +335,13 @@ def _master(spark: SparkSession, folder: str) -> DataFrame:
 def write_order_master(spark: SparkSession, folder: str, out: str | None = None) -> str:
     """Build the order master and write it as Parquet partitioned by purchase month.
 
-    A rerun overwrites the previous output, so no order appears twice.  Logs the number of
-    delivered orders and distinct persons.  Returns the table's location.
+    Each run writes a complete new version of the table (readers take the newest finished one), so
+    a rerun replaces the previous output for readers without any order appearing twice.  Logs the
+    number of delivered orders and distinct persons.  Returns the written version's location.
     """
     out = out or scratch_path(spark, "order_master")
     master = _master(spark, folder).withColumn("order_month", F.date_format("order_purchase_timestamp", "yyyy-MM"))
-    write_table(master, out, partition_by=["order_month"])
+    out = write_table(master, out, partition_by=["order_month"])
     stats = spark.read.parquet(out).agg(
         F.count(F.lit(1)).alias("orders"), F.count_distinct("customer_unique_id").alias("persons")
     ).first()
@@ -405,7 +406,8 @@ def commerce_exports_job(spark: SparkSession, folder: str, out: str | None = Non
 
     The master is written as a Parquet table (partitioned by month) and every export reads that
     table, so the joins run once and a lost executor recomputes from the written table, not from
-    the raw inputs.  CSV exports replace earlier output.  Returns the monthly KPI table.
+    the raw inputs.  Each CSV export is written as a new version that supersedes earlier runs'
+    output (nothing is deleted).  Returns the monthly KPI table.
     """
     out = out or scratch_path(spark, "commerce_exports")
     counts = table_counts(read_tables(spark, folder, SHOP_TABLES))

@@ -1,26 +1,57 @@
-"""Writers: CSV exports for reporting tools and Parquet tables for downstream jobs."""
+"""Writers: CSV exports for reporting tools and Parquet tables for downstream jobs.
+
+Writers never delete: each run writes a new version folder ``<table>/v=<run id>`` (run ids sort by
+time), and readers take the newest finished version.  A rerun therefore supersedes earlier output
+without removing it, and a failed run never damages the previous version.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
 
+def new_version(table: str) -> str:
+    """A fresh, time-ordered version folder under ``table``."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{table.rstrip('/')}/v={stamp}-{uuid.uuid4().hex[:8]}"
 
-def write_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
-    """Write ``df`` as CSV with a header, replacing earlier output at ``path``.
+
+def write_csv(df: DataFrame, table: str, single_file: bool = True) -> str:
+    """Write ``df`` as CSV with a header into a new version of ``table``; returns the version folder.
 
     ``single_file`` funnels the rows through one writer task and is meant for bounded summaries
     (KPI tables, profiles, cohort cells).  Row-level exports pass ``single_file=False`` so every
     partition writes its own part file in parallel.
     """
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    path = new_version(table)
+    (df.coalesce(1) if single_file else df).write.mode("errorifexists").option("header", True).csv(path)
     return path
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as Parquet, replacing earlier output; optionally partitioned for pruning."""
-    writer = df.write.mode("overwrite")
+def write_table(df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as Parquet into a new version of ``table``, optionally partitioned for pruning."""
+    path = new_version(table)
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def latest_version(spark: SparkSession, table: str) -> str:
+    """The newest finished version folder of ``table`` (one holding a _SUCCESS marker)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = [
+        s.getPath().getName()
+        for s in fs.listStatus(path)
+        if s.isDirectory() and s.getPath().getName().startswith("v=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
+    ]
+    if not done:
+        raise FileNotFoundError(f"no finished version under {table}")
+    return f"{table.rstrip('/')}/{max(done)}"

@@ -7,12 +7,14 @@ from the saved offsets and neither loses nor repeats rows.  ``trigger(availableN
 what is available and stops, which makes the same code usable as a scheduled incremental job.
 
 Running reports (daily KPIs, funnel) are aggregated in complete mode; every micro-batch writes the
-full current table to its own version folder (``v=<batch id>``), so a replayed batch rewrites the
-same version and readers take the newest finished version.
+full current table to a new version folder (``v=<batch id>-<suffix>``), nothing is ever deleted, a
+replayed batch writes an identical copy, and readers take the newest finished version.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -20,6 +22,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from tillscope.functions import pct
 from tillscope.operators.commerce import FUNNEL_FLAGS, funnel_rates
 from tillscope.sources.schemas import TRANSACTIONS, WEB_SESSIONS
+from tillscope.sources.sinks import latest_version
 
 TRANSACTION_COLUMNS = [f.name for f in TRANSACTIONS.fields]
 
@@ -87,26 +90,14 @@ def ingest_transactions(spark: SparkSession, source: str, table: str, checkpoint
 
 def _versioned_sink(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{table}/v={batch_id:012d}")
+        batch.coalesce(1).write.mode("errorifexists").parquet(f"{table}/v={batch_id:012d}-{uuid.uuid4().hex[:8]}")
 
     return write
 
 
-def latest_version(spark: SparkSession, table: str) -> DataFrame:
-    """The newest finished version of a versioned running table."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(conf)
-    done = [
-        s.getPath().getName()
-        for s in fs.listStatus(path)
-        if s.isDirectory() and s.getPath().getName().startswith("v=")
-        and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
-    ]
-    if not done:
-        raise FileNotFoundError(f"no finished version under {table}")
-    return spark.read.parquet(f"{table}/{max(done)}")
+def current_table(spark: SparkSession, table: str) -> DataFrame:
+    """The newest finished version of a running table (a replayed batch writes an identical copy)."""
+    return spark.read.parquet(latest_version(spark, table))
 
 
 def run_daily_fraud_kpis(spark: SparkSession, source: str, table: str, checkpoint: str, late_days: int = 7,
@@ -131,7 +122,7 @@ def run_daily_fraud_kpis(spark: SparkSession, source: str, table: str, checkpoin
         .start()
     )
     _drain(query)
-    counts = latest_version(spark, table)
+    counts = current_table(spark, table)
     return counts.select(
         "report_date", "total_transactions", "fraud_cases",
         pct("fraud_cases", "total_transactions").alias("fraud_rate_pct"),
@@ -162,5 +153,5 @@ def run_conversion_funnel(spark: SparkSession, source: str, table: str, checkpoi
         .start()
     )
     _drain(query)
-    return funnel_rates(latest_version(spark, table))
+    return funnel_rates(current_table(spark, table))
 
