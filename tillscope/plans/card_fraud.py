@@ -4,7 +4,9 @@ Flow: validate, remove whole-row duplicates, seeded stratified 80/20 split, z-sc
 with training statistics, balanced class weights, then a logistic regression and a random forest.
 The forest is carried forward: its held-out scores are swept over thresholds and summarised.
 The prepared (split and scaled) table is checkpointed to the shared folder once and every fit and
-report reads that, so a lost executor never recomputes the deduplication and split.
+report reads that, so a lost executor never recomputes the deduplication and split.  Prepared data
+and fitted models are kept per input version (location, modification time, size), so a changed
+table is prepared and fitted afresh.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from tillscope.operators import features as fe
 from tillscope.operators import models as mdl
 from tillscope.operators import quality as q
 from tillscope.session import cut_lineage, scratch_path
-from tillscope.sources import read_table, write_csv, write_table
+from tillscope.sources import read_table, table_stamp, write_csv, write_table
 from tillscope.sources.schemas import CARD_FEATURES
 
 log = logging.getLogger(__name__)
@@ -31,10 +33,14 @@ SCALED = ["Amount", "Time"]
 MODEL_FEATURES = [f"V{i}" for i in range(1, 29)] + ["Amount_scaled", "Time_scaled"]
 SOURCE_COLUMNS = CARD_FEATURES + [LABEL]
 
-_PREPARED: dict[str, DataFrame] = {}
+_PREPARED: dict[tuple, DataFrame] = {}
 _MODELS: dict[tuple, PipelineModel] = {}
 
 
+def _stamp(spark: SparkSession, folder: str) -> tuple:
+    return table_stamp(spark, folder, "card_transactions")
+
+
 def cards(spark: SparkSession, folder: str) -> DataFrame:
     """Raw card transactions with the declared schema."""
     return read_table(spark, folder, "card_transactions")
@@ -47,10 +53,11 @@ def deduplicated_cards(spark: SparkSession, folder: str) -> DataFrame:
 
 def prepared_cards(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicated rows with ``split`` and train-scaled ``Amount_scaled`` / ``Time_scaled``, checkpointed."""
-    if folder not in _PREPARED:
+    key = _stamp(spark, folder)
+    if key not in _PREPARED:
         split = fe.stratified_split(deduplicated_cards(spark, folder), LABEL, 0.2, SEED)
-        _PREPARED[folder] = cut_lineage(fe.standardize(split, SCALED))
-    return _PREPARED[folder]
+        _PREPARED[key] = cut_lineage(fe.standardize(split, SCALED))
+    return _PREPARED[key]
 
 
 def _weighted_train(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,8 +67,8 @@ def _weighted_train(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fitted_model(spark: SparkSession, folder: str, kind: str) -> PipelineModel:
-    """The fitted 'logistic' or 'random_forest' model, trained once per table folder and kept for scoring."""
-    key = (folder, kind)
+    """The fitted 'logistic' or 'random_forest' model, trained once per table version and kept for scoring."""
+    key = (_stamp(spark, folder), kind)
     if key not in _MODELS:
         train = _weighted_train(spark, folder)
         if kind == "logistic":

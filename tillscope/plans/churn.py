@@ -20,8 +20,9 @@ from tillscope.operators import features as fe
 from tillscope.operators import models as mdl
 from tillscope.operators import profiling as pr
 from tillscope.operators import quality as q
+from tillscope.operators.ranking import attach_row
 from tillscope.session import cut_lineage, scratch_path
-from tillscope.sources import read_table, write_csv
+from tillscope.sources import read_table, table_stamp, write_csv
 from tillscope.sources.schemas import SUBSCRIBERS
 
 log = logging.getLogger(__name__)
@@ -34,8 +35,8 @@ TENURE_BANDS = ["0-6 months", "6-12 months", "1-2 years", "2+ years"]
 NUMERIC_SUMMARY = ["SeniorCitizen", "tenure", "MonthlyCharges"]
 ROUNDS, DEPTH, STEP = 300, 4, 0.05
 
-_PREPARED: dict[str, tuple[DataFrame, list[str]]] = {}
-_MODELS: dict[str, PipelineModel] = {}
+_PREPARED: dict[tuple, tuple[DataFrame, list[str]]] = {}
+_MODELS: dict[tuple, PipelineModel] = {}
 
 
 def churned() -> F.Column:
@@ -131,7 +132,8 @@ def churn_exploration_job(spark: SparkSession, folder: str, out: str | None = No
 
 def encoded_subscribers(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
     """Clean subscribers as ``customerID``, ``label``, ``split`` and model features; checkpointed once."""
-    if folder not in _PREPARED:
+    key = table_stamp(spark, folder, "subscribers")
+    if key not in _PREPARED:
         clean = clean_subscribers(spark, folder).withColumn("label", F.when(churned(), 1).otherwise(0))
         base = clean.drop("Churn")
         text = [f.name for f in SUBSCRIBERS.fields if f.dataType.simpleString() == "string" and f.name not in (KEY, "Churn", "TotalCharges")]
@@ -139,20 +141,21 @@ def encoded_subscribers(spark: SparkSession, folder: str) -> tuple[DataFrame, li
         levels = fe.one_hot_levels(base, text)
         encoded, flags = fe.one_hot_encode(base, text, levels)
         split = fe.stratified_split(encoded, "label", 0.2, SEED, key_cols=[KEY])
-        _PREPARED[folder] = (cut_lineage(split), numeric + flags)
-    return _PREPARED[folder]
+        _PREPARED[key] = (cut_lineage(split), numeric + flags)
+    return _PREPARED[key]
 
 
 def churn_model(spark: SparkSession, folder: str) -> PipelineModel:
-    """The fitted boosted-tree churn model (trained once per table folder and kept)."""
-    if folder not in _MODELS:
+    """The fitted boosted-tree churn model (trained once per table version and kept)."""
+    key = table_stamp(spark, folder, "subscribers")
+    if key not in _MODELS:
         data, feats = encoded_subscribers(spark, folder)
         weights = fe.class_weights(data, "label").select(
             "label", F.when(F.col("label") == 1, F.col("pos_weight_ratio")).otherwise(F.lit(1.0)).alias("weight")
         )
         train = fe.with_weights(data.filter(F.col("split") == "train"), weights, "label")
-        _MODELS[folder] = mdl.train_boosted_trees(train, feats, "label", "weight", ROUNDS, DEPTH, STEP, SEED)
-    return _MODELS[folder]
+        _MODELS[key] = mdl.train_boosted_trees(train, feats, "label", "weight", ROUNDS, DEPTH, STEP, SEED)
+    return _MODELS[key]
 
 
 def churn_test_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,8 +240,6 @@ def churn_metrics_summary(scored: DataFrame, importance: DataFrame, tiers: DataF
         F.max(F.when(F.col("tier_order") == 5, F.col("churn_rate_pct"))).alias("high"),
         F.max(F.when(F.col("tier_order") == 1, F.col("churn_rate_pct"))).alias("low"),
     )
-    from tillscope.operators.ranking import attach_row
-
     row = attach_row(attach_row(attach_row(attach_row(auc, at50), best), share), tier_rates)
 
     def pct1(c: F.Column) -> F.Column:

@@ -3,7 +3,7 @@
 Flow: clean lines, RFM per customer, log and standardise, sweep k = 2..10 (diagnostic; k stays 5),
 k-means with k = 5 (best of 10 seeded starts), name the clusters, project on two principal
 components, profile the named segments.  The scaled features are checkpointed once and the fitted
-model is kept per table folder for every report that needs it.
+model is kept per input version (location, modification time, size) for every report that needs it.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.operators import segmentation as seg
+from tillscope.operators.ranking import attach_row
 from tillscope.session import cut_lineage, scratch_path
-from tillscope.sources import read_table, write_csv
+from tillscope.sources import read_table, table_stamp, write_csv
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +25,7 @@ K, STARTS, SEED, MAX_ITER = 5, 10, 42, 300
 SWEEP_KS = list(range(2, 11))
 SAMPLE_SIZE = 4000
 
-_SCALED: dict[str, DataFrame] = {}
+_SCALED: dict[tuple, DataFrame] = {}
 _MODELS: dict[tuple, KMeansModel] = {}
 
 
@@ -40,15 +41,16 @@ def rfm(spark: SparkSession, folder: str) -> DataFrame:
 
 def scaled_rfm(spark: SparkSession, folder: str) -> DataFrame:
     """Raw and scaled RFM per customer, checkpointed once per table folder."""
-    if folder not in _SCALED:
+    key = table_stamp(spark, folder, "invoice_lines")
+    if key not in _SCALED:
         raw = rfm(spark, folder)
-        _SCALED[folder] = cut_lineage(raw.join(seg.log_standardize(raw), "customer_id"))
-    return _SCALED[folder]
+        _SCALED[key] = cut_lineage(raw.join(seg.log_standardize(raw), "customer_id"))
+    return _SCALED[key]
 
 
 def kmeans_model(spark: SparkSession, folder: str, k: int = K) -> KMeansModel:
-    """Best-of-10 k-means model of the scaled features (kept per folder and k)."""
-    key = (folder, k)
+    """Best-of-10 k-means model of the scaled features (kept per input version and k)."""
+    key = (table_stamp(spark, folder, "invoice_lines"), k)
     if key not in _MODELS:
         _MODELS[key] = seg.best_kmeans(scaled_rfm(spark, folder).select("customer_id", *seg.SCALED), k, STARTS, SEED, MAX_ITER)
     return _MODELS[key]
@@ -131,7 +133,7 @@ def kmeans_sweep(spark: SparkSession, folder: str) -> DataFrame:
     rows = []
     for k in SWEEP_KS:
         c = clustered(spark, folder, k)
-        part = seg.attach_row(seg.inertia(c), seg.silhouette(c).select("silhouette"))
+        part = attach_row(seg.inertia(c), seg.silhouette(c).select("silhouette"))
         rows.append(part.select(F.lit(k).alias("k"), "inertia", "silhouette", F.lit(k == K).alias("chosen")))
     out = rows[0]
     for r in rows[1:]:

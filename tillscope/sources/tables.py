@@ -23,6 +23,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+def table_stamp(spark: SparkSession, folder: str, name: str) -> tuple[str, int, int]:
+    """(location, modification time, size) of a table, to key results derived from its current contents."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(path)
+    return table_path(folder, name), int(fs.getFileStatus(path).getModificationTime()), int(summary.getLength())
+
+
 def read_tables(spark: SparkSession, folder: str, names: list[str]) -> dict[str, DataFrame]:
     """Read several tables by name into a dict of lazy DataFrames."""
     return {n: read_table(spark, folder, n) for n in names}
