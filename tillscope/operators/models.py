@@ -39,7 +39,7 @@ def train_logistic(train: DataFrame, feature_cols: list[str], label: str, weight
     total_weight = train.agg(F.sum(weight_col)).first()[0] or 1.0
     lr = LogisticRegression(
         featuresCol=FEATURES, labelCol=label, weightCol=weight_col, maxIter=max_iter, regParam=1.0 / total_weight,
-        elasticNetParam=0.0, standardization=False, tol=1e-8,
+        elasticNetParam=0.0, standardization=False, tol=1e-6,
     )
     return _fit(train, feature_cols, lr)
 
