@@ -16,3 +16,21 @@ def test_rerun_adds_a_version_and_keeps_the_old_one(spark):
     assert [(r["k"], r["v"]) for r in rows] == [("2", "b")]
     part = write_table(spark.createDataFrame([(1, "x"), (2, "y")], "k int, p string"), f"{root}/table", ["p"])
     assert {n for n in os.listdir(part) if not n.startswith(".")} == {"_SUCCESS", "p=x", "p=y"}
+
+
+def test_csv_round_trip_of_the_shop_tables(spark, sf001):
+    """Write each shop table as CSV, read it back by name with its declared schema: same rows."""
+    from tillscope.plans import commerce
+    from tillscope.sources import read_table
+    from tillscope.sources.schemas import SHOP_TABLES
+
+    root = tempfile.mkdtemp(prefix="tillscope-csv-")
+    for name in SHOP_TABLES:
+        original = read_table(spark, sf001, name)
+        version = write_csv(original, f"{root}/{name}.csv.versions", single_file=False)
+        os.symlink(version, f"{root}/{name}.csv")
+        back = read_table(spark, root, name, fmt="csv")
+        assert back.schema == original.schema
+        assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
+    counts = {r["table_name"]: r["rows"] for r in commerce.commerce_table_counts_report(spark, root, fmt="csv").collect()}
+    assert counts == {r["table_name"]: r["rows"] for r in commerce.commerce_table_counts_report(spark, sf001).collect()}

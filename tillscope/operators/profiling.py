@@ -28,6 +28,11 @@ def table_overview(df: DataFrame) -> DataFrame:
     ).orderBy("ordinal")
 
 
+def head_rows(df: DataFrame, key: str, n: int = 5) -> DataFrame:
+    """The first ``n`` rows by ``key`` (a top-k, planned without a full sort)."""
+    return df.orderBy(key).limit(n)
+
+
 def missing_counts(df: DataFrame, blank_as_null: bool = False) -> DataFrame:
     """Missing values per column: NULL, NaN for floating columns, and with ``blank_as_null`` blank text."""
     aggs = []

@@ -120,6 +120,7 @@ def churn_exploration_job(spark: SparkSession, folder: str, out: str | None = No
     out = out or scratch_path(spark, "churn_exploration")
     raw = subscribers(spark, folder)
     write_csv(pr.table_overview(raw), f"{out}/overview")
+    write_csv(pr.head_rows(raw, KEY, 5), f"{out}/first_rows")
     write_csv(pr.missing_counts(raw), f"{out}/missing_counts")
     write_csv(pr.describe_numeric(raw, NUMERIC_SUMMARY), f"{out}/numeric_summary")
     write_csv(q.class_distribution(raw, "Churn", "customers"), f"{out}/class_distribution")

@@ -396,9 +396,9 @@ def monthly_revenue_growth_report(spark: SparkSession, folder: str) -> DataFrame
     return om.monthly_revenue_growth(_master(spark, folder))
 
 
-def commerce_table_counts_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts of the six shop tables read with declared schemas."""
-    return table_counts(read_tables(spark, folder, SHOP_TABLES))
+def commerce_table_counts_report(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
+    """Row counts of the six shop tables read by name with declared schemas (Parquet or CSV)."""
+    return table_counts(read_tables(spark, folder, SHOP_TABLES, fmt))
 
 
 def commerce_exports_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -24,10 +24,13 @@ def write_csv(df: DataFrame, table: str, single_file: bool = True) -> str:
 
     ``single_file`` funnels the rows through one writer task and is meant for bounded summaries
     (KPI tables, profiles, cohort cells).  Row-level exports pass ``single_file=False`` so every
-    partition writes its own part file in parallel.
+    partition writes its own part file in parallel.  Timestamps keep their microseconds and text
+    keeps its leading and trailing blanks.
     """
     path = new_version(table)
-    (df.coalesce(1) if single_file else df).write.mode("errorifexists").option("header", True).csv(path)
+    writer = (df.coalesce(1) if single_file else df).write.mode("errorifexists").option("header", True)
+    writer = writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path)
     return path
 
 

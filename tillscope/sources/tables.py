@@ -10,16 +10,22 @@ from pyspark.sql import functions as F
 from tillscope.sources.schemas import SCHEMAS
 
 
-def table_path(folder: str, name: str) -> str:
-    """Location of table ``name`` inside ``folder`` (one Parquet file or folder per table)."""
-    return f"{folder.rstrip('/')}/{name}.parquet"
+def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
+    """Location of table ``name`` inside ``folder``: ``<name>.parquet`` or ``<name>.csv`` (file or folder)."""
+    return f"{folder.rstrip('/')}/{name}.{fmt}"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table lazily with its declared schema, so filters and projections reach the scan."""
+def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one table lazily with its declared schema, so filters and projections reach the scan.
+
+    ``fmt`` is 'parquet' (default) or 'csv' (header row, values parsed by the declared schema; no
+    inference pass over the data).
+    """
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
+    if fmt == "csv":
+        return reader.option("header", True).option("mode", "FAILFAST").csv(table_path(folder, name, "csv"))
     return reader.parquet(table_path(folder, name))
 
 
@@ -32,9 +38,9 @@ def table_stamp(spark: SparkSession, folder: str, name: str) -> tuple[str, int,
     return table_path(folder, name), int(fs.getFileStatus(path).getModificationTime()), int(summary.getLength())
 
 
-def read_tables(spark: SparkSession, folder: str, names: list[str]) -> dict[str, DataFrame]:
+def read_tables(spark: SparkSession, folder: str, names: list[str], fmt: str = "parquet") -> dict[str, DataFrame]:
     """Read several tables by name into a dict of lazy DataFrames."""
-    return {n: read_table(spark, folder, n) for n in names}
+    return {n: read_table(spark, folder, n, fmt) for n in names}
 
 
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
