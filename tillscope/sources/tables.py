@@ -19,13 +19,15 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
     """Read one table lazily with its declared schema, so filters and projections reach the scan.
 
     ``fmt`` is 'parquet' (default) or 'csv' (header row, values parsed by the declared schema; no
-    inference pass over the data).
+    inference pass over the data).  CSV values may hold line breaks (review comments), so each CSV
+    file is parsed by one task: CSV tables should be stored as many part files.
     """
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     if fmt == "csv":
-        return reader.option("header", True).option("mode", "FAILFAST").csv(table_path(folder, name, "csv"))
+        reader = reader.option("header", True).option("multiLine", True).option("mode", "FAILFAST")
+        return reader.csv(table_path(folder, name, "csv"))
     return reader.parquet(table_path(folder, name))
 
 
