@@ -270,14 +270,15 @@ def weekly_revenue(
 ) -> DataFrame:
     """Weekly delivered-order revenue over the trailing ``months`` with growth over the previous week present.
 
-    Lines are totalled per order first; the week-over-week window runs over the weekly aggregate
-    (one row per week), never over row-level data.
+    Only lines of orders inside the window are read into the per-order totals (semi join first);
+    the week-over-week window runs over the weekly aggregate (one row per week), never over rows.
     """
     cutoff = _since_months(as_of, months)
-    scoped = delivered_orders(orders).filter(F.col("order_purchase_timestamp") >= F.lit(cutoff))
-    per_order = scoped.select(
+    scoped = delivered_orders(orders).filter(F.col("order_purchase_timestamp") >= F.lit(cutoff)).select(
         "order_id", "customer_id", week_start("order_purchase_timestamp").alias("week_start")
-    ).join(order_item_totals(items), "order_id", "inner")
+    )
+    lines = items.join(scoped.select("order_id"), "order_id", "left_semi")
+    per_order = scoped.join(order_item_totals(lines), "order_id", "inner")
     weekly = per_order.groupBy("week_start").agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.count_distinct("customer_id").alias("unique_customers"),
