@@ -77,3 +77,16 @@ def test_exact_quantiles_equal_numpy(spark, values):
     probs = [0.0, 0.2, 0.25, 0.5, 0.8, 1.0]
     got = exact_quantiles(df, "v", probs, buckets=3).first()
     assert np.allclose([got[f"q{i}"] for i in range(len(probs))], np.quantile(values, probs))
+
+
+@SETTINGS
+@given(groups=st.lists(st.lists(st.integers(-3, 3).map(float), min_size=1, max_size=25), min_size=1, max_size=3))
+def test_grouped_quantiles_equal_numpy_per_group(spark, groups):
+    from tillscope.operators.ranking import exact_quantiles
+    rows = [(g, v) for g, values in enumerate(groups) for v in values]
+    df = spark.createDataFrame(rows, "g int, v double")
+    probs = [0.25, 0.5, 0.75]
+    got = {r["g"]: [r[f"q{i}"] for i in range(3)] for r in exact_quantiles(df, "v", probs, buckets=2, group_cols=["g"]).collect()}
+    assert got.keys() == set(range(len(groups)))
+    for g, values in enumerate(groups):
+        assert np.allclose(got[g], np.quantile(values, probs))

@@ -56,34 +56,29 @@ def numeric_columns(df: DataFrame) -> list[str]:
 def describe_numeric(df: DataFrame, columns: list[str] | None = None, approximate: bool = False, accuracy: int = 10_000) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of each numeric column over non-NULL values.
 
-    Quartiles are exact with linear interpolation (position q(n-1)), or with ``approximate`` taken
-    from a quantile sketch with rank error at most 1/``accuracy`` of the count.
+    The columns are unpivoted into (column, value) rows, so every statistic of every column comes
+    from one pass.  Quartiles are exact with linear interpolation (position q(n-1)), or with
+    ``approximate`` taken from a quantile sketch with rank error at most 1/``accuracy`` of the count.
     """
     columns = columns or numeric_columns(df)
-    parts = []
-    for name in columns:
-        c = F.col(name).cast("double")
-        base = df.agg(
-            F.count(c).alias("count"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("std"),
-            F.min(c).alias("min"), F.max(c).alias("max"),
-            *([F.percentile_approx(c, QUARTILES, accuracy).alias("q")] if approximate else []),
-        )
-        if approximate:
-            quart = base.select(*[F.col("q")[i].cast("double").alias(f"q{i}") for i in range(3)])
-            base = base.drop("q")
-        else:
-            quart = exact_quantiles(df.select(c.alias("v")), "v", QUARTILES)
-        joined = attach_row(base, quart)
-        parts.append(
-            joined.select(
-                F.lit(name).alias("column_name"), F.col("count").cast("long"), "mean", "std", "min",
-                F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"), "max",
-            )
+    long = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
+        [], columns, "column_name", "v"
+    ).filter(F.col("v").isNotNull())
+    base = long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
+        F.min("v").alias("min"), F.max("v").alias("max"),
+    )
+    if approximate:
+        quart = long.groupBy("column_name").agg(F.percentile_approx("v", QUARTILES, accuracy).alias("q")).select(
+            "column_name", *[F.col("q")[i].cast("double").alias(f"q{i}") for i in range(3)]
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    else:
+        quart = exact_quantiles(long, "v", QUARTILES, group_cols=["column_name"])
+    order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
+    return base.join(quart, "column_name").orderBy(order).select(
+        "column_name", F.col("count").cast("long"), "mean", "std", "min",
+        F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"), "max",
+    )
 
 
 def rate_by_group(df: DataFrame, dimensions: list[str], positive: F.Column) -> DataFrame:

@@ -49,22 +49,38 @@ def range_bucket(col: str, edges: list) -> F.Column:
     return F.size(F.filter(F.array(*[F.lit(e) for e in edges]), lambda e: e < F.col(col)))
 
 
-def cumulative_counts(counts: DataFrame, order_col: str, sum_cols: list[str], buckets: int = 64) -> DataFrame:
-    """For one row per distinct ``order_col``: add ``<c>_before`` (sum of ``c`` over smaller values)
-    and ``<c>_total`` (grand total of ``c``) for every ``c`` in ``sum_cols``."""
-    edges = range_edges(counts, order_col, buckets)
-    b = counts.withColumn("__b", range_bucket(order_col, edges))
-    within = Window.partitionBy("__b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+def cumulative_counts(
+    counts: DataFrame, order_col: str, sum_cols: list[str], buckets: int = 64, group_cols: list[str] | None = None
+) -> DataFrame:
+    """For one row per distinct ``order_col`` (per group): add ``<c>_before`` (sum of ``c`` over smaller
+    values of the same group) and ``<c>_total`` (the group's total of ``c``) for every ``c`` in ``sum_cols``.
+
+    ``group_cols`` run several independent orderings in one pass (e.g. one per column of a table); the
+    groups must be few, since their range edges are broadcast as a table with one row per group.
+    """
+    groups = list(group_cols or [])
+    if groups:
+        probs = [i / buckets for i in range(1, buckets)]
+        edges = counts.groupBy(*groups).agg(
+            F.percentile_approx(order_col, probs, max(10_000, 20 * buckets)).alias("__edges")
+        )
+        b = counts.join(F.broadcast(edges), groups).withColumn(
+            "__b", F.size(F.filter("__edges", lambda e: e < F.col(order_col)))
+        ).drop("__edges")
+    else:
+        b = counts.withColumn("__b", range_bucket(order_col, range_edges(counts, order_col, buckets)))
+    within = Window.partitionBy(*groups, "__b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     b = b.select("*", *[F.coalesce(F.sum(c).over(within), F.lit(0)).alias(f"__{c}_in") for c in sum_cols])
-    per_bucket = b.groupBy("__b").agg(*[F.sum(c).alias(f"__{c}_t") for c in sum_cols])
-    lower = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
+    per_bucket = b.groupBy(*groups, "__b").agg(*[F.sum(c).alias(f"__{c}_t") for c in sum_cols])
+    lower = Window.partitionBy(*groups).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy(*groups)
     offsets = per_bucket.select(
+        *groups,
         "__b",
         *[F.coalesce(F.sum(f"__{c}_t").over(lower), F.lit(0)).alias(f"__{c}_off") for c in sum_cols],
         *[F.sum(f"__{c}_t").over(everything).alias(f"{c}_total") for c in sum_cols],
     )
-    joined = b.join(F.broadcast(offsets), "__b")
+    joined = b.join(F.broadcast(offsets), [*groups, "__b"])
     return joined.select(
         *counts.columns,
         *[(F.col(f"__{c}_in") + F.col(f"__{c}_off")).alias(f"{c}_before") for c in sum_cols],
@@ -72,14 +88,18 @@ def cumulative_counts(counts: DataFrame, order_col: str, sum_cols: list[str], bu
     )
 
 
-def exact_quantiles(df: DataFrame, col: str, probs: list[float], buckets: int = 64) -> DataFrame:
-    """One row with ``q0..q{len(probs)-1}``: exact quantiles of non-NULL ``col`` with linear interpolation
-    between order statistics (position p * (n - 1), 0-based), like NumPy's default.
+def exact_quantiles(
+    df: DataFrame, col: str, probs: list[float], buckets: int = 64, group_cols: list[str] | None = None
+) -> DataFrame:
+    """``q0..q{len(probs)-1}``: exact quantiles of non-NULL ``col`` with linear interpolation between
+    order statistics (position p * (n - 1), 0-based), like NumPy's default.  One row, or one row per
+    group of ``group_cols``.
 
     Memory is bounded by the number of distinct values per range, not by the whole column.
     """
-    counts = df.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("n"))
-    cum = cumulative_counts(counts, "v", ["n"], buckets)
+    groups = list(group_cols or [])
+    counts = df.filter(F.col(col).isNotNull()).groupBy(*groups, F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    cum = cumulative_counts(counts, "v", ["n"], buckets, groups)
 
     def holds_rank(r: F.Column) -> F.Column:
         return (F.col("n_before") <= r) & (r < F.col("n_before") + F.col("n"))
@@ -94,8 +114,9 @@ def exact_quantiles(df: DataFrame, col: str, probs: list[float], buckets: int =
             F.max(F.when(hit(hi), F.col("v"))).alias(f"hi{i}"),
             F.max(pos - lo).alias(f"f{i}"),
         ]
-    r = cum.agg(*aggs)
+    r = cum.groupBy(*groups).agg(*aggs)
     return r.select(
+        *groups,
         *[
             (F.col(f"lo{i}") + (F.col(f"hi{i}") - F.col(f"lo{i}")) * F.col(f"f{i}")).cast("double").alias(f"q{i}")
             for i in range(len(probs))
