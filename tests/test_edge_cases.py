@@ -313,3 +313,16 @@ def test_segment_labels_follow_rules(spark):
     labels = {r["cluster"]: r["label"] for r in seg.label_clusters(customers).collect()}
     assert labels == {0: "Champions", 1: "At Risk / Churned", 2: "New / One-Time Buyers", 3: "Loyal Customers",
                       4: "Potential Loyalists"}
+
+
+def test_one_hot_drops_first_level_and_caps_levels(spark):
+    df = spark.createDataFrame([(1, "Two year", "No"), (2, "Month-to-month", "Yes"), (3, "One year", None)],
+                               "id int, Contract string, Partner string")
+    levels = features.one_hot_levels(df, ["Contract", "Partner"])
+    assert levels == {"Contract": ["Month-to-month", "One year", "Two year"], "Partner": ["No", "Yes"]}
+    encoded, names = features.one_hot_encode(df, ["Contract", "Partner"], levels)
+    assert names == ["Contract_One year", "Contract_Two year", "Partner_Yes"]
+    got = {r["id"]: (r["Contract_One year"], r["Contract_Two year"], r["Partner_Yes"]) for r in encoded.collect()}
+    assert got == {1: (0.0, 1.0, 0.0), 2: (0.0, 0.0, 1.0), 3: (1.0, 0.0, 0.0)}
+    with pytest.raises(ValueError):
+        features.one_hot_levels(spark.range(50).selectExpr("cast(id as string) as k"), ["k"], max_levels=10)

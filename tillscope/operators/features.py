@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tillscope.operators.ranking import attach_row
 
 MAX_LEVELS = 1000
+MAX_CLASSES = 1000
 
 
 def test_quotas(class_counts: dict, test_fraction: float = 0.2) -> dict:
@@ -50,7 +51,10 @@ def stratified_split(
     proportional quota, e.g. to draw a seeded sample of an exact size.
     """
     keys = key_cols or df.columns
-    counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
+    by_class = df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).limit(MAX_CLASSES + 1).collect()
+    if len(by_class) > MAX_CLASSES:
+        raise ValueError(f"{label} has more than {MAX_CLASSES} classes; a stratified split needs a class label")
+    counts = {r[label]: r["n"] for r in by_class}
     quotas = quotas if quotas is not None else test_quotas(counts, test_fraction)
     n = max(sum(counts.values()), 1)
     bits = min(16, max(6, int(math.log2(max(n // 50_000, 1))) + 6))
@@ -91,19 +95,23 @@ def standardize(df: DataFrame, columns: list[str], split_col: str = "split", fit
 
 
 def one_hot_levels(df: DataFrame, text_columns: list[str], max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
-    """Sorted distinct levels of each text column, gathered in one aggregate.
+    """Sorted distinct levels of each text column, from one distinct pass over (column, level) pairs.
 
-    Raises when a column has more than ``max_levels`` levels: such a column is an identifier, not a
-    category, and must not be expanded into flags.
+    At most ``len(text_columns) * max_levels + 1`` pairs ever reach the driver; a column with more
+    than ``max_levels`` levels raises, since it is an identifier rather than a category.
     """
     if not text_columns:
         return {}
-    row = df.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in text_columns]).first()
-    levels = {c: list(row[c]) for c in text_columns}
+    pairs = df.select(*text_columns).unpivot([], text_columns, "column_name", "level")
+    cap = len(text_columns) * max_levels + 1
+    found = pairs.filter(F.col("level").isNotNull()).distinct().limit(cap).collect()
+    levels: dict[str, list[str]] = {c: [] for c in text_columns}
+    for r in found:
+        levels[r["column_name"]].append(r["level"])
     wide = [c for c, v in levels.items() if len(v) > max_levels]
-    if wide:
-        raise ValueError(f"too many levels to one-hot encode: {wide}")
-    return levels
+    if wide or len(found) >= cap:
+        raise ValueError(f"too many levels to one-hot encode: {wide or text_columns}")
+    return {c: sorted(v) for c, v in levels.items()}
 
 
 def one_hot_encode(df: DataFrame, text_columns: list[str], levels: dict[str, list[str]], drop_first: bool = True) -> tuple[DataFrame, list[str]]:
