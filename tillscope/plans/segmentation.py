@@ -9,6 +9,7 @@ model is kept per input version (location, modification time, size) for every re
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
@@ -129,7 +130,13 @@ def segment_silhouette_sampled(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kmeans_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """Inertia and exact mean silhouette for k = 2..10 (diagnostic; the chosen k stays 5)."""
+    """Inertia and exact mean silhouette for k = 2..10 (diagnostic; the chosen k stays 5).
+
+    The models for all k are fitted as concurrent Spark jobs (each itself best of 10 starts).
+    """
+    scaled_rfm(spark, folder)
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        list(pool.map(lambda k: kmeans_model(spark, folder, k), SWEEP_KS))
     rows = []
     for k in SWEEP_KS:
         c = clustered(spark, folder, k)
