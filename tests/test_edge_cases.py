@@ -326,3 +326,14 @@ def test_one_hot_drops_first_level_and_caps_levels(spark):
     assert got == {1: (0.0, 1.0, 0.0), 2: (0.0, 0.0, 1.0), 3: (1.0, 0.0, 0.0)}
     with pytest.raises(ValueError):
         features.one_hot_levels(spark.range(50).selectExpr("cast(id as string) as k"), ["k"], max_levels=10)
+
+
+def test_whole_days_ignore_session_time_zone(spark):
+    from tillscope.functions import whole_days
+    df = spark.createDataFrame([(T(2026, 3, 7, 12, 0), T(2026, 3, 8, 12, 0))], "a timestamp_ntz, b timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert df.select(whole_days("a", "b")).first()[0] == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -58,7 +58,7 @@ def months_crossed(start: Column | str, end: Column | str) -> Column:
 
 
 def whole_days(start: Column | str, end: Column | str) -> Column:
-    """Elapsed time from ``start`` to ``end`` floored to whole 24-hour days."""
+    """Elapsed time from ``start`` to ``end`` floored to whole 24-hour days (no time-zone conversion)."""
     s, e = F.col(start) if isinstance(start, str) else start, F.col(end) if isinstance(end, str) else end
-    micros = F.unix_micros(e.cast("timestamp")) - F.unix_micros(s.cast("timestamp"))
+    micros = F.timestamp_diff("MICROSECOND", s, e)
     return F.floor(micros / F.lit(86_400_000_000)).cast("int")
