@@ -337,3 +337,17 @@ def test_whole_days_ignore_session_time_zone(spark):
         assert df.select(whole_days("a", "b")).first()[0] == 1
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_trailing_window_does_not_depend_on_session_time_zone(spark):
+    tx = _tx(spark, [(1, 5, T(2026, 6, 1, 0, 30), 1.0, 1, 0, None, None), (2, 5, T(2026, 5, 31, 23, 30), 1.0, 0, 0, None, None)])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "Asia/Tokyo", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append(rows(monitoring.daily_fraud_kpis(tx, "2026-07-01", 30)))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]
+    assert [r["report_date"] for r in results[0]] == [dt.date(2026, 6, 1)]

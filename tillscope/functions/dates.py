@@ -30,6 +30,12 @@ def shift_months(ts: dt.datetime, months: int) -> dt.datetime:
     return ts.replace(year=year, month=month + 1, day=day)
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal with exactly this wall-clock time, whatever the time zones of the
+    Python process and the Spark session (a naive ``datetime`` passed to ``lit`` is zone-dependent)."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def day_of(c: Column | str) -> Column:
     """Calendar day of a timestamp."""
     return F.to_date(c)

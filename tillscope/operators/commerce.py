@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions import (
-    as_timestamp, money, month_start, months_crossed, pct, ratio, round_half_up, shift_months, week_start,
+    as_timestamp, money, month_start, months_crossed, ntz_literal, pct, ratio, round_half_up, shift_months,
+    week_start,
 )
 
 DELIVERED = "delivered"
@@ -274,7 +275,7 @@ def weekly_revenue(
     the week-over-week window runs over the weekly aggregate (one row per week), never over rows.
     """
     cutoff = _since_months(as_of, months)
-    scoped = delivered_orders(orders).filter(F.col("order_purchase_timestamp") >= F.lit(cutoff)).select(
+    scoped = delivered_orders(orders).filter(F.col("order_purchase_timestamp") >= ntz_literal(cutoff)).select(
         "order_id", "customer_id", week_start("order_purchase_timestamp").alias("week_start")
     )
     lines = items.join(scoped.select("order_id"), "order_id", "left_semi")
