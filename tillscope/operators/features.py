@@ -3,8 +3,9 @@
 The split orders each class by a seeded 64-bit hash of the row and sends the first quota of rows to
 the test set.  To avoid one sort per class in a single task, rows are cut into hash ranges (the top
 bits of the hash, so range order is hash order); a small (class, range) count table tells which
-ranges are wholly test or train.  Only the rows of each class's one boundary range are shuffled and
-ranked; every other row keeps its partition.  Only class counts (one number per class) come to the
+ranges are wholly test or train (it is broadcast, so classes x ranges is kept under a million rows).
+Only the rows of each class's one boundary range are shuffled and ranked; every other row keeps its
+partition.  Only class counts (one number per class) come to the
 driver.
 """
 
@@ -20,6 +21,7 @@ from tillscope.operators.ranking import attach_row
 
 MAX_LEVELS = 1000
 MAX_CLASSES = 1000
+MAX_RANGE_ROWS = 1_000_000
 
 
 def test_quotas(class_counts: dict, test_fraction: float = 0.2) -> dict:
@@ -58,6 +60,7 @@ def stratified_split(
     quotas = quotas if quotas is not None else test_quotas(counts, test_fraction)
     n = max(sum(counts.values()), 1)
     bits = min(16, max(6, int(math.log2(max(n // 50_000, 1))) + 6))
+    bits = min(bits, max(1, int(math.log2(max(MAX_RANGE_ROWS // max(len(counts), 1), 2)))))
     quota = F.create_map(*[x for c, q in quotas.items() for x in (F.lit(c), F.lit(q))]) if quotas else F.create_map()
     hashed = df.withColumns(
         {
