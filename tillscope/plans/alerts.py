@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.operators import evaluation as ev
-from tillscope.session import scratch_path
+from tillscope.session import cut_lineage, scratch_path
 from tillscope.sources import read_table, write_csv
 
 POSITIVE_OUTCOME = "CONFIRMED_FRAUD"
@@ -34,6 +34,13 @@ def _scored(spark: SparkSession, folder: str) -> DataFrame:
     return labelled_alerts(read_table(spark, folder, "fraud_alerts"))
 
 
+def _scored_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled alerts materialised once in the shared checkpoint folder, for reports that make
+    several passes (quantile edges, then tiers; sweep, AUC and counts): the raw alerts are read
+    and deduplicated a single time."""
+    return cut_lineage(_scored(spark, folder))
+
+
 SWEEP_COLUMNS = ["threshold", "precision", "recall", "f1", "false_positives"]
 
 
@@ -54,7 +61,7 @@ def alert_threshold_tradeoff(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_classifier_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Confusion counts and KPIs of the alert score at 0.50, with exact ROC-AUC."""
-    return ev.classifier_kpis(_scored(spark, folder), 0.50)
+    return ev.classifier_kpis(_scored_once(spark, folder), 0.50)
 
 
 def alert_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +81,7 @@ def alert_classification_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_risk_tiers(spark: SparkSession, folder: str) -> DataFrame:
     """Five exact score-quantile tiers of labelled alerts with the confirmed-fraud rate in each."""
-    return ev.risk_tiers(_scored(spark, folder))
+    return ev.risk_tiers(_scored_once(spark, folder))
 
 
 def alert_risk_tiers_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +91,7 @@ def alert_risk_tiers_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_metrics_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Eight-line formatted KPI summary at the F1-best threshold, also written as one CSV file."""
-    summary = ev.metrics_summary(_scored(spark, folder))
+    summary = ev.metrics_summary(_scored_once(spark, folder))
     write_csv(summary, scratch_path(spark, "alert_kpi_summary"))
     return summary
 
