@@ -1,9 +1,10 @@
 """Evaluation of a binary score against labels: threshold sweep, confusion KPIs, ROC-AUC, risk tiers.
 
 All functions take a DataFrame with a 0/1 ``label`` and a numeric ``score`` column, so they work
-the same for model probabilities and for scores produced elsewhere.  Nothing is collected to the
-driver: the sweep is one aggregation into at most 81 score cells, AUC uses range-partitioned
-running sums (``ranking``), tiers use exact or sketch-based quantile edges.
+the same for model probabilities and for scores produced elsewhere.  Only bounded values reach the
+driver (one-row aggregates, range edges): the sweep is one aggregation into at most 81 score
+cells, AUC uses range-partitioned running sums (``ranking``), tiers use exact or sketch-based
+quantile edges.
 """
 
 from __future__ import annotations
