@@ -387,3 +387,25 @@ def seller_delivery_trend(items: DataFrame, orders: DataFrame) -> DataFrame:
         "seller_id", "month", "orders", ratio("days_sum", "orders").alias("avg_delivery_days"),
         F.col("on_time_orders").cast("long").alias("on_time_orders"), on_time_pct.alias("on_time_pct"),
     ).withColumn("on_time_change_pts", F.col("on_time_pct") - F.lag("on_time_pct").over(prev))
+
+
+def weekly_funnel_trend(sessions: DataFrame) -> DataFrame:
+    """Weekly funnel per channel: sessions, carts, orders, overall conversion % and its change in
+    points since the channel's previous week with sessions.
+
+    Sessions are counted once (reduced to one row per channel, week and session first); the window
+    runs over the weekly per-channel aggregate.
+    """
+    per_session = sessions.groupBy(
+        "acquisition_channel", week_start("session_date").alias("week_start"), "session_id"
+    ).agg(
+        F.max(F.when(F.col("added_to_cart") == 1, 1).otherwise(0)).alias("cart"),
+        F.max(F.when(F.col("order_placed") == 1, 1).otherwise(0)).alias("ordered"),
+    )
+    weekly = per_session.groupBy("acquisition_channel", "week_start").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("cart").cast("long").alias("cart_adds"),
+        F.sum("ordered").cast("long").alias("orders"),
+    ).withColumn("cvr_pct", pct("orders", "sessions"))
+    prev = Window.partitionBy("acquisition_channel").orderBy("week_start")
+    return weekly.withColumn("cvr_change_pts", F.col("cvr_pct") - F.lag("cvr_pct").over(prev))

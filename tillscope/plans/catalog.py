@@ -86,6 +86,8 @@ def reports() -> dict[str, Report]:
         "seller_delivery": commerce.seller_delivery_report,
         "seller_delivery_by_order": commerce.seller_delivery_by_order_report,
         "seller_delivery_trend": commerce.seller_delivery_trend_report,
+        "delivery_by_state": commerce.delivery_by_state_report,
+        "weekly_funnel_trend": commerce.weekly_funnel_trend_report,
         "order_master": commerce.order_master_report,
         "cohort_counts": commerce.cohort_counts_report,
         "retention_matrix": commerce.retention_matrix_report,

@@ -510,3 +510,33 @@ p AS (SELECT seller_id, month, orders, {div('days_sum', 'orders')} AS avg_delive
              CAST(on_time_orders AS BIGINT) AS on_time_orders, {pct('on_time_orders', 'orders')} AS on_time_pct FROM m)
 SELECT *, on_time_pct - lag(on_time_pct) OVER (PARTITION BY seller_id ORDER BY month) AS on_time_change_pts FROM p
 """
+
+
+def delivery_by_state_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly on-time rate, delivery days and order value per customer state."""
+    return om.delivery_by_state(_master(spark, folder))
+
+
+def weekly_funnel_trend_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly sessions, carts, orders and conversion per channel, with the weekly change."""
+    return commerce.weekly_funnel_trend(read_table(spark, folder, "web_sessions"))
+
+
+DELIVERY_BY_STATE_SQL = f"""
+SELECT customer_state, strftime(order_purchase_timestamp, '%Y-%m') AS order_month, count(*) AS orders,
+       count(order_delivered_customer_date) AS dated_orders, CAST(sum(delivered_on_time) AS BIGINT) AS on_time_orders,
+       {pct('sum(delivered_on_time)', 'count(*)')} AS on_time_pct,
+       {div("sum(date_diff('day', CAST(order_purchase_timestamp AS DATE), CAST(order_delivered_customer_date AS DATE)))", 'count(order_delivered_customer_date)')} AS avg_delivery_days,
+       {div('sum(CAST(order_value AS DECIMAL(20,2)))', 'count(order_value)')} AS avg_order_value
+FROM ({_MASTER_SQL}) m GROUP BY 1, 2
+"""
+
+WEEKLY_FUNNEL_TREND_SQL = f"""
+WITH s AS (SELECT acquisition_channel, CAST(date_trunc('week', session_date) AS DATE) AS week_start, session_id,
+                  max(CASE WHEN added_to_cart = 1 THEN 1 ELSE 0 END) AS cart, max(CASE WHEN order_placed = 1 THEN 1 ELSE 0 END) AS ordered
+           FROM web_sessions GROUP BY 1, 2, 3),
+w AS (SELECT acquisition_channel, week_start, count(*) AS sessions, CAST(sum(cart) AS BIGINT) AS cart_adds,
+             CAST(sum(ordered) AS BIGINT) AS orders FROM s GROUP BY 1, 2),
+r AS (SELECT *, {pct('orders', 'sessions')} AS cvr_pct FROM w)
+SELECT *, cvr_pct - lag(cvr_pct) OVER (PARTITION BY acquisition_channel ORDER BY week_start) AS cvr_change_pts FROM r
+"""
