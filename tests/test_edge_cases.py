@@ -351,3 +351,14 @@ def test_trailing_window_does_not_depend_on_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert results[0] == results[1] == results[2]
     assert [r["report_date"] for r in results[0]] == [dt.date(2026, 6, 1)]
+
+
+def test_retention_matrix_dashboard_slice(spark, sf001):
+    from tillscope.plans import commerce as plans_commerce
+    master = plans_commerce._master(spark, sf001)
+    full = order_master.retention_matrix(master, 24)
+    sliced = order_master.retention_matrix(master, 24, max_offsets=12, max_cohorts=18)
+    assert sliced.columns == ["cohort_month"] + [f"m{k}" for k in range(12)]
+    first = [r["cohort_month"] for r in full.orderBy("cohort_month").limit(18).collect()]
+    assert [r["cohort_month"] for r in sliced.orderBy("cohort_month").collect()] == first
+    assert all(r["m0"] == 1.0 for r in sliced.collect())

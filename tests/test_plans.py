@@ -16,7 +16,8 @@ REPORTS = [
     commerce.conversion_funnel_report, commerce.conversion_funnel_approx_report, commerce.cart_abandonment_report,
     commerce.variant_metrics_report, commerce.ztest_14d_report, commerce.repeat_purchase_report,
     commerce.cohort_retention_by_person_report, commerce.weekly_revenue_report, commerce.seller_delivery_report,
-    commerce.retention_long_report, commerce.monthly_revenue_growth_report,
+    commerce.retention_long_report, commerce.monthly_revenue_growth_report, commerce.delivery_by_state_report,
+    commerce.weekly_funnel_trend_report, commerce.seller_delivery_trend_report, monitoring.alert_score_drift_report,
 ]
 
 
