@@ -90,3 +90,14 @@ def test_grouped_quantiles_equal_numpy_per_group(spark, groups):
     assert got.keys() == set(range(len(groups)))
     for g, values in enumerate(groups):
         assert np.allclose(got[g], np.quantile(values, probs))
+
+
+@SETTINGS
+@given(rows=scores)
+def test_quantile_bins_match_numpy_edges(spark, rows):
+    df = spark.createDataFrame(rows, "score double, label int")
+    got = sorted((r["score"], r["bin"]) for r in evaluation.quantile_bins(df, bins=4).collect())
+    s = np.array([r[0] for r in rows])
+    edges = np.quantile(s, [0.25, 0.5, 0.75])
+    want = sorted((float(v), int(np.searchsorted(edges, v, side="left")) + 1) for v in s)
+    assert got == want

@@ -315,3 +315,32 @@ def metrics_summary(scored: DataFrame, label: str = "label", score: str = "score
     ]
     structs = [F.struct(F.lit(k).alias("KPI"), v.alias("Value")) for k, v in rows]
     return with_auc.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
+
+
+def quantile_bins(scored: DataFrame, score: str = "score", bins: int = 10) -> DataFrame:
+    """Add ``bin`` 1..bins: exact score quantile bins, right-closed, lowest score in bin 1, ties together."""
+    probs = [k / bins for k in range(1, bins)]
+    edges = exact_quantiles(scored, score, probs)
+    with_edges = attach_row(scored, edges)
+    s = F.col(score)
+    b = None
+    for k in range(bins - 1):
+        b = F.when(s <= F.col(f"q{k}"), k + 1) if b is None else b.when(s <= F.col(f"q{k}"), k + 1)
+    b = b.otherwise(bins) if b is not None else F.lit(1)
+    return with_edges.withColumn("bin", b.cast("int")).drop(*[f"q{k}" for k in range(bins - 1)])
+
+
+def calibration(scored: DataFrame, label: str = "label", score: str = "score", bins: int = 10) -> DataFrame:
+    """Per score-quantile bin: rows, mean score, positives and positive %, and the gap in points between
+    the positive % and 100 x mean score (positive: the score under-states the risk)."""
+    binned = quantile_bins(scored, score, bins)
+    agg = binned.groupBy("bin").agg(
+        F.count(F.lit(1)).alias("alerts"),
+        F.avg(score).alias("mean_score"),
+        F.count(F.when(F.col(label) == 1, 1)).alias("positives"),
+    )
+    rate = F.try_divide(F.lit(100.0) * F.col("positives"), F.col("alerts").cast("double"))
+    return agg.select(
+        "bin", "alerts", "mean_score", "positives", rate.alias("positive_rate_pct"),
+        (rate - F.lit(100.0) * F.col("mean_score")).alias("calibration_gap_pts"),
+    )

@@ -89,6 +89,11 @@ def alert_risk_tiers_approx(spark: SparkSession, folder: str) -> DataFrame:
     return ev.risk_tiers(_scored(spark, folder), approximate=True)
 
 
+def alert_score_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Confirmed-fraud rate per alert-score decile against the decile's mean score."""
+    return ev.calibration(_scored_once(spark, folder), bins=10)
+
+
 def alert_metrics_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Eight-line formatted KPI summary at the F1-best threshold, also written as one CSV file."""
     summary = ev.metrics_summary(_scored_once(spark, folder))
@@ -182,3 +187,15 @@ SELECT d.threshold AS default_threshold, d.f1 AS default_f1, d.recall AS default
        b.tp AS best_caught, p.total AS total_positives, b.false_positives - d.false_positives AS fp_change
 FROM d, b, p
 """
+
+ALERT_SCORE_CALIBRATION_SQL = f"""
+WITH s AS ({_LABELLED}),
+e AS (SELECT {", ".join(f"quantile_cont(score, {k / 10}) AS q{k}" for k in range(1, 10))} FROM s),
+b AS (SELECT CASE {" ".join(f"WHEN score <= q{k} THEN {k}" for k in range(1, 10))} ELSE 10 END AS bin, score, label FROM s, e),
+a AS (SELECT CAST(bin AS INTEGER) AS bin, count(*) AS alerts,
+             avg(score) AS mean_score,
+             count(CASE WHEN label = 1 THEN 1 END) AS positives FROM b GROUP BY bin)
+SELECT bin, alerts, mean_score, positives, 100.0::DOUBLE * positives / alerts::DOUBLE AS positive_rate_pct,
+       100.0::DOUBLE * positives / alerts::DOUBLE - 100.0 * mean_score AS calibration_gap_pts
+FROM a
+"""

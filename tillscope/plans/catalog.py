@@ -36,6 +36,7 @@ def reports() -> dict[str, Report]:
         "alert_risk_tiers": alerts.alert_risk_tiers,
         "alert_risk_tiers_approx": alerts.alert_risk_tiers_approx,
         "alert_metrics_summary": alerts.alert_metrics_summary,
+        "alert_score_calibration": alerts.alert_score_calibration,
         "card_quality_checks": card_fraud.card_quality_checks,
         "card_deduplicate": card_fraud.card_deduplicate,
         "card_class_distribution": card_fraud.card_class_distribution,
