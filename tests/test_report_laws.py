@@ -176,3 +176,37 @@ def test_segmentation_laws(spark, sf001):
     pca = segmentation.rfm_pca_projection(spark, sf001).toPandas()
     w = np.linalg.eigvalsh(np.cov(scaled.to_numpy().T))
     assert pca["pc1_ratio"].iloc[0] == pytest.approx(w[-1] / w.sum()) and math.isclose(pca["pc1"].mean(), 0, abs_tol=1e-9)
+
+
+def test_segment_migration_against_brute_force(spark, sf001):
+    lines = duckdb_result(sf001, segmentation.INVOICE_LINES_CLEAN_SQL)
+    full = duckdb_result(sf001, segmentation.RFM_FEATURES_SQL).set_index("customer_id")
+    before = lines[lines["invoice_date"] < pd.Timestamp(segmentation.MIGRATION_SNAPSHOT)]
+    snap = before["invoice_date"].max() + pd.Timedelta(days=1)
+    grouped = before.assign(rev=before["quantity"] * before["price"]).groupby("customer_id")
+    rfm = pd.DataFrame({
+        "recency": ((snap - grouped["invoice_date"].max()) / pd.Timedelta(days=1)).apply(math.floor),
+        "frequency": grouped["invoice"].nunique(),
+        "monetary": grouped["rev"].sum(),
+    })
+    logs_full = np.log1p(full[["recency", "frequency", "monetary"]].to_numpy(dtype=float))
+    mean, std = logs_full.mean(axis=0), logs_full.std(axis=0)
+    std[std == 0] = 1.0
+    x = (np.log1p(rfm[["recency", "frequency", "monetary"]].to_numpy(dtype=float)) - mean) / std
+    centers = np.array(segmentation.kmeans_model(spark, sf001).clusterCenters())
+    order = sorted(range(len(centers)), key=lambda i: tuple(centers[i]))
+    renumber = {old: new for new, old in enumerate(order)}
+    nearest = ((x[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    names = {r["cluster"]: r["label"] for r in segmentation.segment_labels(spark, sf001).select("cluster", "label").distinct().collect()}
+    want_from = {cid: names[renumber[k]] for cid, k in zip(rfm.index, nearest)}
+    after = {r["customer_id"]: r["label"] for r in segmentation.segment_labels(spark, sf001).collect()}
+    expected = {}
+    for cid, to in after.items():
+        key = (want_from.get(cid, "Not yet active"), to)
+        expected[key] = expected.get(key, 0) + 1
+    flows = segmentation.rfm_segment_migration(spark, sf001).collect()
+    assert {(r["from_segment"], r["to_segment"]): r["customers"] for r in flows} == expected
+    shares = {}
+    for r in flows:
+        shares[r["from_segment"]] = shares.get(r["from_segment"], 0.0) + r["pct_of_from"]
+    assert all(v == pytest.approx(100.0) for v in shares.values())

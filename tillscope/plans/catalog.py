@@ -109,4 +109,5 @@ def reports() -> dict[str, Report]:
         "segment_silhouette": segmentation.segment_silhouette,
         "segment_silhouette_sampled": segmentation.segment_silhouette_sampled,
         "segmentation_job": segmentation.segmentation_job,
+        "rfm_segment_migration": segmentation.rfm_segment_migration,
     }

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillscope.operators import segmentation as seg
 from tillscope.operators.ranking import attach_row
 from tillscope.session import cut_lineage, scratch_path
+from tillscope.functions import as_timestamp, ntz_literal
 from tillscope.sources import read_table, table_stamp, write_csv
 
 log = logging.getLogger(__name__)
@@ -25,6 +26,7 @@ log = logging.getLogger(__name__)
 K, STARTS, SEED, MAX_ITER = 5, 10, 42, 300
 SWEEP_KS = list(range(2, 11))
 SAMPLE_SIZE = 4000
+MIGRATION_SNAPSHOT = "2025-06-01"
 
 _SCALED: dict[tuple, DataFrame] = {}
 _MODELS: dict[tuple, KMeansModel] = {}
@@ -71,6 +73,17 @@ def labelled_customers(spark: SparkSession, folder: str) -> DataFrame:
     return customers.join(F.broadcast(labels), "cluster").select("customer_id", "cluster", *seg.RFM, "label")
 
 
+def segments_at(spark: SparkSession, folder: str, snapshot: str) -> DataFrame:
+    """Segment of each customer with clean lines before ``snapshot``, using the full-history segment
+    definitions: the same scaling statistics, k-means centres and cluster names."""
+    full = rfm(spark, folder)
+    lines = clean_lines(spark, folder).filter(F.col("invoice_date") < ntz_literal(as_timestamp(snapshot)))
+    scaled = seg.apply_scaling(seg.rfm_features(lines), seg.scaling_stats(full))
+    clusters = seg.assign_clusters(scaled, kmeans_model(spark, folder)).select("customer_id", "cluster")
+    names = labelled_customers(spark, folder).select("cluster", "label").distinct()
+    return clusters.join(F.broadcast(names), "cluster").select("customer_id", "label")
+
+
 # ---------------------------------------------------------------- reports
 
 def invoice_lines_clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,6 +161,15 @@ def kmeans_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def rfm_segment_migration(spark: SparkSession, folder: str, snapshot: str = MIGRATION_SNAPSHOT) -> DataFrame:
+    """Flow of customers between segments from an earlier snapshot to the full history.
+
+    Segments at the snapshot use RFM over the lines before it, scaled and clustered with the
+    full-history definitions, so a segment means the same at both dates.
+    """
+    return seg.segment_flows(segments_at(spark, folder, snapshot), labelled_customers(spark, folder))
+
+
 def segmentation_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """End-to-end segmentation job; writes the k sweep, per-customer segments with PCA scores and the
     profiles, and returns the profiles."""
