@@ -15,11 +15,6 @@ TABLES = [
 ]
 
 
-def data_dir() -> str:
-    """Folder holding the sf0.001 / sf0.01 / sf0.1 table folders (TEST_DATA_DIR, required)."""
-    return os.environ["TEST_DATA_DIR"]
-
-
 def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
     """Run ``sql`` in DuckDB with every table of ``folder`` registered as a view under its name."""
     con = duckdb.connect()
