@@ -7,7 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -18,8 +18,6 @@ from tillscope.llm.hashing import mix, powers, shingles
 #: At a similarity of 0.75 a pair shares no band with a chance of about 1 in 50,000.
 BANDS, ROWS = 40, 5
 PERCENT = 75
-#: How many more members of an unsettled bucket become centres in each round.
-GROWTH = 16
 
 
 @lru_cache
@@ -82,9 +80,9 @@ def near_groups(documents: DataFrame) -> DataFrame:
 
     Documents with equal sets are one node from the start, so thousands of copies cost no more than one.
     In each bucket the member that shares most buckets with others is the centre, and only pairs with
-    the centre are compared, on full sets.  A bucket whose members then lie in several groups gets more
-    centres, ``GROWTH`` times as many in each round, until its members are one group or all have been
-    centres: no link between bucket members is lost, and large groups don't give all their pairs.
+    the centre are compared, on full sets.  Where members of a bucket then still lie in several groups,
+    their rarest shingles show which other pairs could be links, and those are compared too: no link
+    between bucket members is lost, and large groups don't give all their pairs.
 
     Texts without words, empty and NULL texts are linked with nothing.  Rows that repeat a ``doc_id`` are
     one document.  A NULL ``doc_id`` stays only where its group has no id.
@@ -125,17 +123,42 @@ def _labels(nodes: DataFrame, documents: DataFrame) -> DataFrame:
 
     centres = members.join(company, "node").groupBy("key").agg(F.max_by("node", F.struct("company", "node")).alias("b"))
     links = confirmed(members.join(centres, "key").where("node <> b").select(F.col("node").alias("a"), "b"))
-    tried = 0
-    while True:
-        labels = connected_components(links)
-        grouped = members.join(labels, "node", "left").select("key", "node", "n", F.coalesce("component", "node").alias("group"))
-        unsettled = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
-        members = saved(grouped.where(F.col("n") > tried).join(unsettled, "key", "left_semi"), "unsettled-members")
-        if members.isEmpty():
-            return labels
-        tried = max(1, tried) * GROWTH
-        at_random = F.pmod(F.xxhash64("key", "node"), F.lit(1 << 30)) * F.col("n") < F.lit(tried << 30)
-        centres = members.where(at_random).select("key", F.col("node").alias("b"), F.col("group").alias("group_b"))
-        pairs = members.join(centres, "key").where(F.col("group") != F.col("group_b"))
-        found = confirmed(pairs.select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")))
-        links, members = links.unionByName(found), members.drop("group")
+    labels = connected_components(links)
+    grouped = members.join(labels, "node", "left").select("key", "node", F.coalesce("component", "node").alias("group"))
+    unsettled = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
+    rest = saved(grouped.join(unsettled, "key", "left_semi").select("node", "group").distinct(), "unsettled-nodes")
+    return connected_components(links.unionByName(confirmed(_rare_pairs(rest, texts))))
+
+
+def _rare_pairs(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs of nodes in different groups that could be similar enough, by their rarest shingles.
+
+    Two sets that overlap by ``PERCENT`` percent share one of the rarest few of each, when both are ordered
+    alike: that many can't all be missing from the other.  A passage that thousands of texts quote is
+    common, so it makes no pairs.
+    """
+
+    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for node, group, text in zip(batch["node"], batch["group"], batch["text"]):
+                hashes = shingles(text)
+                few = len(hashes) - -(-PERCENT * len(hashes) // 100) + 1
+                yield pd.DataFrame({"node": node, "group": group, "n": len(hashes), "few": few, "shingle": hashes.view(np.int64)})
+
+    held = nodes.join(texts, F.col("node") == F.col("doc_id")).select("node", "group", "text")
+    held = saved(held.mapInPandas(spread, "node long, group long, n long, few long, shingle long"), "unsettled-shingles")
+    spans = F.min("group") != F.max("group")
+    counted = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("held_by"), spans.alias("spans"), F.mode("group").alias("main"))
+    rarest = Window.partitionBy("node").orderBy("held_by", "shingle")
+    rare = saved(
+        held.join(counted, "shingle").withColumn("rank", F.row_number().over(rarest)).where("rank <= few and spans")
+        .select("shingle", "node", "group", "main", "n", (F.col("n") - F.col("rank")).alias("after")),
+        "rare-shingles",
+    )
+    # Of two groups one is not the shingle's main group, so members of that one need no pairs of their own.
+    others = rare.where(F.col("group") != F.col("main")).select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("node", "group", "n", "after")))
+    # At the first shingle that two sets share, what follows it in both must still allow enough overlap.
+    possible = (100 + PERCENT) * (1 + F.least("after", "after_b")) >= PERCENT * (F.col("n") + F.col("n_b"))
+    return rare.join(others, "shingle").where((F.col("group") != F.col("group_b")) & possible).select(
+        F.greatest("node", "node_b").alias("a"), F.least("node", "node_b").alias("b")
+    )
