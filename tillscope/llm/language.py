@@ -103,7 +103,7 @@ def build_trees(counts: pd.DataFrame, least_context: int = 4) -> ContextTrees:
         longer = np.tile(node_of, size) if order else node_of.copy()
         longer[known] = first + np.arange(len(known))
         node_of = longer
-    return ContextTrees(languages, symbol_of, node_of, np.concatenate(tables).reshape(-1, len(languages)).astype(np.float32))
+    return ContextTrees(languages, symbol_of, node_of, np.concatenate(tables).reshape(sum(map(len, tables)) * size, len(languages)).astype(np.float32))
 
 
 def predict(documents: DataFrame, trees: ContextTrees) -> DataFrame:
