@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from functools import cache
+from functools import cache, lru_cache
 
 import ahocorasick
 import numpy as np
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
+CACHED_PAIRS = 200_000
 UNIGRAM, BPE = 1, 2
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 
@@ -47,7 +48,7 @@ class PieceModel:
                 self.automaton.add_word(p.piece, (len(p.piece), i, p.score, p.piece))
         self.automaton.make_automaton()
         self.unknown_score = min(self.scores.values()) - 10
-        self.apart = cache(lambda left, right: self.merged(left + right) == [left, right])
+        self.apart = lru_cache(CACHED_PAIRS)(lambda left, right: self.merged(left + right) == [left, right])
         # No piece spans these places, so what lies between them is encoded once and remembered.
         whole = any(re.search(f"[^{SPACE}]{SPACE}|\n", piece) for piece in self.scores)
         self.words = re.compile("(?s).+" if whole else f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
