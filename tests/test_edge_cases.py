@@ -362,3 +362,21 @@ def test_retention_matrix_dashboard_slice(spark, sf001):
     first = [r["cohort_month"] for r in full.orderBy("cohort_month").limit(18).collect()]
     assert [r["cohort_month"] for r in sliced.orderBy("cohort_month").collect()] == first
     assert all(r["m0"] == 1.0 for r in sliced.collect())
+
+
+def test_late_cohort_offsets_get_columns(spark):
+    rows = [("p", "o1", dt.datetime(2024, 1, 5)), ("p", "o2", dt.datetime(2026, 7, 5))]
+    master = spark.createDataFrame(rows, "customer_unique_id string, order_id string, order_purchase_timestamp timestamp_ntz")
+    for matrix in (order_master.cohort_counts(master), order_master.retention_matrix(master)):
+        assert matrix.columns[-1] == "m30" and matrix.first()["m30"] == 1.0
+
+
+def test_blank_text_of_tabs_and_breaks_is_missing(spark):
+    table = spark.createDataFrame([("\t",), (" \n",), ("",), ("x",), (None,)], "c string")
+    assert profiling.missing_counts(table, blank_as_null=True).first()["missing"] == 4
+
+
+def test_recoverable_share_keeps_its_decimals(spark):
+    row = ("s", "u", dt.date(2026, 6, 20), "Email", 1, 1, 0, 0, 100.0)
+    sessions = spark.createDataFrame([row], schemas.WEB_SESSIONS)
+    assert commerce.cart_abandonment(sessions, recoverable_share=0.125).first()["recoverable_margin_est"] == 12.5

@@ -62,3 +62,20 @@ def test_funnel_stream_counts_sessions_once_across_batches(spark, sf001):
     expected = dict(duckdb.connect().execute(
         f"SELECT acquisition_channel, count(DISTINCT session_id) FROM read_parquet('{source}') GROUP BY 1").fetchall())
     assert got == expected
+
+
+def test_late_rows_are_kept_across_files_and_restarts(spark, odd):
+    for name, key, run in (
+        ("transactions", "transaction_id", lambda *a: ingest.ingest_transactions(*a).count()),
+        ("web_sessions", "session_id", lambda *a: ingest.run_conversion_funnel(*a).agg({"sessions": "sum"}).first()[0]),
+    ):
+        source = os.path.join(odd, f"{name}.parquet")
+        feed, staged, state = _split_feed(source, 4), tempfile.mkdtemp(prefix="tillscope-stage-"), tempfile.mkdtemp(prefix="tillscope-state-")
+        for i, part in enumerate(sorted(os.listdir(feed))):
+            os.link(os.path.join(feed, part), os.path.join(staged, part))
+            if i in (1, 3):
+                stored = run(spark, staged, f"{state}/table", f"{state}/checkpoint")
+        # The last batches are replayed under a new checkpoint and must change nothing.
+        replayed = run(spark, staged, f"{state}/table", f"{state}/other")
+        distinct = duckdb.connect().execute(f"SELECT count(DISTINCT {key}) FROM read_parquet('{source}')").fetchone()[0]
+        assert stored == replayed == distinct

@@ -129,7 +129,7 @@ def cart_abandonment(
         round_half_up(ratio(rev, "abandoned_sessions"), 2).alias("avg_abandoned_cart_value"),
         round_half_up(F.col("pre").cast("double"), 2).alias("lost_pre_checkout"),
         round_half_up(F.col("at").cast("double"), 2).alias("lost_at_checkout"),
-        round_half_up(F.col("rev") * F.lit(recoverable_share).cast("decimal(4,2)"), 2).alias("recoverable_margin_est"),
+        round_half_up(F.col("rev") * F.lit(recoverable_share).cast("decimal(10,6)"), 2).alias("recoverable_margin_est"),
     )
 
 
@@ -409,3 +409,29 @@ def weekly_funnel_trend(sessions: DataFrame) -> DataFrame:
     ).withColumn("cvr_pct", pct("orders", "sessions"))
     prev = Window.partitionBy("acquisition_channel").orderBy("week_start")
     return weekly.withColumn("cvr_change_pts", F.col("cvr_pct") - F.lag("cvr_pct").over(prev))
+
+
+def funnel_by_landing_week(sessions: DataFrame) -> DataFrame:
+    """Funnel of each later week for the users who first appeared in the same week.
+
+    One row per ``cohort_week`` and ``weeks_since_landing`` with sessions: users of the cohort, active users,
+    distinct sessions, sessions that reached each stage, users with an order, and conversion per session and
+    per cohort user.  Repeated rows count once.  Sessions are totalled per user and week first, so the window
+    that finds a user's first week holds one row per week.
+    """
+    per_session = sessions.groupBy("user_id", week_start("session_date").alias("week"), "session_id").agg(
+        *[F.max(F.when(F.col(flag) == 1, 1).otherwise(0)).alias(name) for flag, name in FUNNEL_FLAGS]
+    )
+    stages = [name for _, name in FUNNEL_FLAGS]
+    per_user = per_session.groupBy("user_id", "week").agg(F.count(F.lit(1)).alias("sessions"), *[F.sum(c).alias(c) for c in stages])
+    landed = per_user.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
+    weekly = landed.groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since_landing")).agg(
+        F.count(F.lit(1)).alias("active_users"), *[F.sum(c).alias(c) for c in ("sessions", *stages)],
+        F.count(F.when(F.col("orders") > 0, 1)).alias("buyers"),
+    )
+    users = F.max(F.when(F.col("weeks_since_landing") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_week"))
+    return weekly.withColumn("cohort_users", users).select(
+        "cohort_week", "weeks_since_landing", "cohort_users", "active_users", "sessions", *stages, "buyers",
+        round_half_up(pct("orders", "sessions"), 2).alias("overall_cvr_pct"),
+        round_half_up(pct("buyers", "cohort_users"), 2).alias("cohort_conversion_pct"),
+    )

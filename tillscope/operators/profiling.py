@@ -42,7 +42,7 @@ def missing_counts(df: DataFrame, blank_as_null: bool = False) -> DataFrame:
         if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
             missing = missing | F.isnan(c)
         if blank_as_null and isinstance(f.dataType, T.StringType):
-            missing = missing | (F.trim(c) == "")
+            missing = missing | c.rlike(r"^\s*$")
         aggs.append(F.count(F.when(missing, 1)).alias(f.name))
     wide = df.agg(*aggs)
     return wide.unpivot([], [f"`{f.name}`" for f in df.schema.fields], "column_name", "missing")

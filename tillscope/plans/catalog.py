@@ -89,6 +89,7 @@ def reports() -> dict[str, Report]:
         "seller_delivery_trend": commerce.seller_delivery_trend_report,
         "delivery_by_state": commerce.delivery_by_state_report,
         "weekly_funnel_trend": commerce.weekly_funnel_trend_report,
+        "funnel_by_landing_week_cohort": commerce.funnel_by_landing_week_report,
         "order_master": commerce.order_master_report,
         "cohort_counts": commerce.cohort_counts_report,
         "retention_matrix": commerce.retention_matrix_report,

@@ -522,6 +522,11 @@ def weekly_funnel_trend_report(spark: SparkSession, folder: str) -> DataFrame:
     return commerce.weekly_funnel_trend(read_table(spark, folder, "web_sessions"))
 
 
+def funnel_by_landing_week_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Later-week funnel of the users who first appeared in the same week."""
+    return commerce.funnel_by_landing_week(read_table(spark, folder, "web_sessions"))
+
+
 DELIVERY_BY_STATE_SQL = f"""
 SELECT customer_state, strftime(order_purchase_timestamp, '%Y-%m') AS order_month, count(*) AS orders,
        count(order_delivered_customer_date) AS dated_orders, CAST(sum(delivered_on_time) AS BIGINT) AS on_time_orders,
@@ -540,3 +545,18 @@ w AS (SELECT acquisition_channel, week_start, count(*) AS sessions, CAST(sum(car
 r AS (SELECT *, {pct('orders', 'sessions')} AS cvr_pct FROM w)
 SELECT *, cvr_pct - lag(cvr_pct) OVER (PARTITION BY acquisition_channel ORDER BY week_start) AS cvr_change_pts FROM r
 """
+
+FUNNEL_BY_LANDING_WEEK_SQL = """
+WITH s AS (SELECT DISTINCT ON (session_id) *, CAST(date_trunc('week', session_date) AS DATE) AS week FROM web_sessions),
+l AS (SELECT user_id, min(week) AS cohort_week FROM s GROUP BY user_id),
+c AS (SELECT cohort_week, count(*) AS cohort_users FROM l GROUP BY cohort_week),
+w AS (SELECT cohort_week, CAST((week - cohort_week) / 7 AS INT) AS weeks_since_landing, count(DISTINCT user_id) AS active_users,
+             count(*) AS sessions, count(*) FILTER (viewed_product = 1) AS product_views, count(*) FILTER (added_to_cart = 1) AS cart_adds,
+             count(*) FILTER (checkout_started = 1) AS checkouts, count(*) FILTER (order_placed = 1) AS orders,
+             count(DISTINCT user_id) FILTER (order_placed = 1) AS buyers
+      FROM s JOIN l USING (user_id) GROUP BY 1, 2)
+SELECT cohort_week, weeks_since_landing, cohort_users, active_users, sessions, product_views, cart_adds, checkouts, orders, buyers,
+       CAST(round(CAST(100 * orders AS DECIMAL(38, 10)) / sessions, 2) AS DOUBLE) AS overall_cvr_pct,
+       CAST(round(CAST(100 * buyers AS DECIMAL(38, 10)) / cohort_users, 2) AS DOUBLE) AS cohort_conversion_pct
+FROM w JOIN c USING (cohort_week)
+"""

@@ -27,6 +27,14 @@ K, STARTS, SEED, MAX_ITER = 5, 10, 42, 300
 SWEEP_KS = list(range(2, 11))
 SAMPLE_SIZE = 4000
 MIGRATION_SNAPSHOT = "2025-06-01"
+#: What the marketing team does with each segment.
+ACTIONS = {
+    "Champions": "Thank them first: invite to previews and ask for reviews.",
+    "Loyal Customers": "Suggest matching products on each order.",
+    "Potential Loyalists": "Offer free delivery on the next two orders.",
+    "New / One-Time Buyers": "Send a welcome series that ends with a small voucher.",
+    "At Risk / Churned": "Ask why they stopped and make one time-limited offer.",
+}
 
 _SCALED: dict[tuple, DataFrame] = {}
 _MODELS: dict[tuple, KMeansModel] = {}
@@ -123,7 +131,7 @@ def rfm_pca_projection(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Profiles of the five named segments, also written as one CSV file."""
-    profiles = seg.segment_profiles(labelled_customers(spark, folder))
+    profiles = seg.segment_profiles(labelled_customers(spark, folder), ACTIONS)
     write_csv(profiles, scratch_path(spark, "segment_profiles"))
     return profiles
 
@@ -178,7 +186,7 @@ def segmentation_job(spark: SparkSession, folder: str, out: str | None = None) -
     write_csv(kmeans_sweep(spark, folder), f"{out}/kmeans_sweep")
     customers = labelled_customers(spark, folder).join(rfm_pca_projection(spark, folder), "customer_id")
     write_csv(customers, f"{out}/customers_with_segments", single_file=False)
-    profiles = seg.segment_profiles(labelled_customers(spark, folder))
+    profiles = seg.segment_profiles(labelled_customers(spark, folder), ACTIONS)
     write_csv(profiles, f"{out}/segment_profiles")
     return profiles
 

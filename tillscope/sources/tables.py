@@ -31,13 +31,13 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
     return reader.parquet(table_path(folder, name))
 
 
-def table_stamp(spark: SparkSession, folder: str, name: str) -> tuple[str, int, int]:
-    """(location, modification time, size) of a table, to key results derived from its current contents."""
+def table_stamp(spark: SparkSession, folder: str, name: str) -> tuple[str, str, int, int]:
+    """(application, location, modification time, size): a key for what a session derives from a table's contents."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     summary = fs.getContentSummary(path)
-    return table_path(folder, name), int(fs.getFileStatus(path).getModificationTime()), int(summary.getLength())
+    return spark.sparkContext.applicationId, table_path(folder, name), int(fs.getFileStatus(path).getModificationTime()), int(summary.getLength())
 
 
 def read_tables(spark: SparkSession, folder: str, names: list[str], fmt: str = "parquet") -> dict[str, DataFrame]:

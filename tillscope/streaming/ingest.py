@@ -1,12 +1,12 @@
 """Structured Streaming jobs over append-only Parquet feeds.
 
-Each job reads its feed with a declared schema, drops redelivered copies with event-time state
-(``withWatermark`` + ``dropDuplicates``, so the deduplication state is evicted once the watermark
-passes), and keeps its progress in a checkpoint folder: restarting with the same folders resumes
-from the saved offsets and neither loses nor repeats rows.  ``trigger(availableNow=True)`` drains
+Each job reads its feed with a declared schema, counts redelivered copies once, and keeps its progress
+in a checkpoint folder: restarting with the same folders resumes from the saved offsets and neither
+loses nor repeats rows.  Stored tables find copies among the stored rows of the same day; the running
+daily KPIs find them in event-time state, which is dropped after a set delay.  ``trigger(availableNow=True)`` drains
 what is available and stops, which makes the same code usable as a scheduled incremental job.
 
-Running reports (daily KPIs, funnel) are aggregated in complete mode; every micro-batch writes the
+Running daily KPIs are aggregated in complete mode; every micro-batch writes the
 full current table to a new version folder (``v=<batch id>-<suffix>``), nothing is ever deleted, a
 replayed batch writes an identical copy, and readers take the newest finished version.
 """
@@ -17,7 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tillscope.functions import pct
 from tillscope.operators.commerce import FUNNEL_FLAGS, funnel_rates
@@ -65,27 +65,40 @@ def deduplicated_transactions(stream: DataFrame, late_days: int = 7) -> DataFram
     return deduped.drop("event_time")
 
 
-def ingest_transactions(spark: SparkSession, source: str, table: str, checkpoint: str, late_days: int = 7,
-                        files_per_batch: int = 1) -> DataFrame:
-    """Append each transaction exactly once to a Parquet table partitioned by transaction date.
+def _exists(spark: SparkSession, location: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
-    The file sink commits every micro-batch atomically through its metadata log, so a stop and
-    restart with the same ``checkpoint`` resumes exactly once.  Returns the table as read back.
+
+def _store_once(stream: DataFrame, table: str, checkpoint: str, key: str, day: str) -> DataFrame:
+    """Append each ``key`` of a feed exactly once to a Parquet table partitioned by ``day``; return the table.
+
+    Copies of a row share its day, so a batch is compared with the stored keys of its own days only,
+    however late they arrive.  A batch that is replayed after a stop finds its stored rows and adds the rest.
     """
-    stream = read_feed(spark, source, TRANSACTIONS, files_per_batch)
-    clean = deduplicated_transactions(stream, late_days).withColumn("transaction_date", F.to_date("transaction_time"))
-    query = (
-        clean.writeStream.format("parquet")
-        .option("path", table)
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("transaction_date")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
+    schema = stream.schema
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.dropDuplicates([key])
+        if _exists(batch.sparkSession, table):
+            days = [r[0] for r in batch.select(day).distinct().collect()]
+            stored = batch.sparkSession.read.schema(schema).parquet(table).where(F.col(day).isin(days)).select(key)
+            batch = batch.join(stored, key, "left_anti").select(schema.names)
+        batch.write.mode("append").partitionBy(day).parquet(table)
+
+    query = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append).trigger(availableNow=True).start()
     _drain(query)
-    stored = StructType([*TRANSACTIONS.fields, StructField("transaction_date", DateType())])
-    return spark.read.schema(stored).parquet(table).select(*TRANSACTION_COLUMNS)
+    return stream.sparkSession.read.schema(schema).parquet(table)
+
+
+def ingest_transactions(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+    """Store each transaction exactly once in a Parquet table partitioned by transaction date.
+
+    A transaction is kept however late it arrives.  A restart with the same ``checkpoint`` goes on where
+    the last run stopped.  Returns the table as read back.
+    """
+    stream = read_feed(spark, source, TRANSACTIONS, files_per_batch).withColumn("transaction_date", F.to_date("transaction_time"))
+    return _store_once(stream, table, checkpoint, "transaction_id", "transaction_date").select(*TRANSACTION_COLUMNS)
 
 
 def _versioned_sink(table: str):
@@ -131,27 +144,11 @@ def run_daily_fraud_kpis(spark: SparkSession, source: str, table: str, checkpoin
     )
 
 
-def run_conversion_funnel(spark: SparkSession, source: str, table: str, checkpoint: str, late_days: int = 30,
-                          files_per_batch: int = 1) -> DataFrame:
-    """Maintain per-channel funnel counts from the session log; return the current funnel with rates.
-
-    A session logged twice counts once, even when its copies arrive in different micro-batches (the
-    copies are identical; deduplication state is kept for ``late_days`` of event time).
-    """
-    stream = read_feed(spark, source, WEB_SESSIONS, files_per_batch)
-    sessions = stream.withColumn("session_ts", F.col("session_date").cast("timestamp"))
-    unique = sessions.withWatermark("session_ts", f"{late_days} days").dropDuplicates(["session_id", "session_ts"])
-    counts = unique.groupBy("acquisition_channel").agg(
+def run_conversion_funnel(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+    """Keep each session of the session log once, however late it arrives; return the current funnel with rates."""
+    stream = read_feed(spark, source, WEB_SESSIONS, files_per_batch).withColumn("day", F.col("session_date"))
+    counts = _store_once(stream, table, checkpoint, "session_id", "day").groupBy("acquisition_channel").agg(
         F.count(F.lit(1)).alias("sessions"),
         *[F.count(F.when(F.col(flag) == 1, 1)).alias(name) for flag, name in FUNNEL_FLAGS],
     )
-    query = (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_versioned_sink(table))
-        .trigger(availableNow=True)
-        .start()
-    )
-    _drain(query)
-    return funnel_rates(current_table(spark, table))
-
+    return funnel_rates(counts)
