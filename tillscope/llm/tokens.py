@@ -3,9 +3,9 @@
 A folder holds one pair of files per shard, in ascending document order:
 
 * ``<shard>.bin``: the ids of all its documents one after another, as little-endian unsigned integers of
-  32 bits, each document closed by an end id;
-* ``<shard>.idx``: an array of 64-bit integers with a first row (documents, 0) and then, per document,
-  its id and the offset in the ``.bin`` file at which its tokens end.
+  16 bits, or of 32 if the vocabulary needs them, each document closed by an end id;
+* ``<shard>.idx``: an array of 64-bit integers with a first row (documents, bytes of an id) and then, per
+  document, its id and the number of tokens up to its end.
 
 A manifest names the shards with their sizes.  Running sums over it give each shard's place in the whole.
 """
@@ -27,8 +27,7 @@ from tillscope.session import scratch_path
 
 #: Stands for a NULL document id in the index files.
 NO_ID = -(1 << 63)
-ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 
 def mounted(uri: str) -> str:
@@ -38,8 +37,8 @@ def mounted(uri: str) -> str:
     return uri.removeprefix("file://").removeprefix("file:")
 
 
-def word_encoder(tokenizer_file: str) -> Callable[[list[str]], list[bytes]]:
-    """A function from texts to their ids as bytes, equal to encoding each text whole.
+def word_encoder(tokenizer_file: str) -> tuple[Callable[[list[str]], list[bytes]], np.dtype]:
+    """A function from texts to their ids as bytes, equal to encoding each text whole, and the type of an id.
 
     The tokenizer never joins characters across a single space between two words, so words are encoded
     once with their leading space and remembered.  Texts with other blanks beside a space are encoded
@@ -50,30 +49,29 @@ def word_encoder(tokenizer_file: str) -> Callable[[list[str]], list[bytes]]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.encode_special_tokens = True
+    id_type = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
     known: dict[str, bytes] = {}
 
     def fresh(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, ID_TYPE).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [np.array(e.ids, id_type).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(texts: list[str]) -> list[bytes]:
         if len(known) > CACHED_WORDS:
             known.clear()
-        split = []
-        for text in texts:
-            first, *rest = text.split(" ")
-            split.append((first, rest))
-        new = {w for _, rest in split for w in rest if w not in known and w and not w[0].isspace() and not w[-1].isspace()}
-        if new:
-            new = sorted(new)
+        split = [text.split(" ") for text in texts]
+        found = [list(map(known.get, words[1:])) for words in split]
+        new = {w for words, ids in zip(split, found) if None in ids for w, i in zip(words[1:], ids) if i is None}
+        if new := sorted(w for w in new if w and not w[0].isspace() and not w[-1].isspace()):
             known.update(zip(new, fresh([" " + w for w in new])))
         out = []
-        for text, (first, rest), opening in zip(texts, split, fresh([first for first, _ in split])):
-            ids = list(map(known.get, rest))
-            apart = None not in ids and not (rest and first[-1:].isspace())
+        for text, words, ids, opening in zip(texts, split, found, fresh([words[0] for words in split])):
+            if None in ids:
+                ids = list(map(known.get, words[1:]))
+            apart = None not in ids and not (ids and words[0][-1:].isspace())
             out.append(opening + b"".join(ids) if apart else fresh([text])[0])
         return out
 
-    return encode
+    return encode, id_type
 
 
 def write_tokens(documents: DataFrame, tokenizer_file: str, end_id: int, folder: str | None = None) -> DataFrame:
@@ -89,20 +87,20 @@ def write_tokens(documents: DataFrame, tokenizer_file: str, end_id: int, folder:
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.makedirs(folder, exist_ok=True)
         shard = TaskContext.get().partitionId()
-        path, encode = f"{folder}/{shard:06d}-{uuid.uuid4().hex[:8]}", word_encoder(tokenizer_file)
-        end, index, offset = np.array([end_id], ID_TYPE).tobytes(), [], 0
+        path, (encode, id_type) = f"{folder}/{shard:06d}-{uuid.uuid4().hex[:8]}", word_encoder(tokenizer_file)
+        end, index, offset = np.array([end_id], id_type).tobytes(), [], 0
         with open(f"{path}.bin", "wb") as out:
             for batch in batches:
                 for start in range(0, len(batch), 256):
                     part = batch.iloc[start : start + 256]
                     ids = [x + end for x in encode(part["text"].tolist())]
-                    ends = offset + np.cumsum([len(x) // ID_TYPE.itemsize for x in ids])
+                    ends = offset + np.cumsum([len(x) // id_type.itemsize for x in ids])
                     out.write(b"".join(ids))
                     index.append(np.column_stack([part["doc_id"].to_numpy(np.int64), ends]).astype("<i8"))
                     offset = int(ends[-1])
         if index:
             rows = np.concatenate(index)
-            np.concatenate([np.array([[len(rows), 0]], "<i8"), rows]).tofile(f"{path}.idx")
+            np.concatenate([np.array([[len(rows), id_type.itemsize]], "<i8"), rows]).tofile(f"{path}.idx")
             yield pd.DataFrame({"shard": [shard], "path": [path], "n_docs": [len(rows)], "n_tokens": [offset]})
 
     ordered = documents.select(
@@ -115,22 +113,23 @@ def write_tokens(documents: DataFrame, tokenizer_file: str, end_id: int, folder:
 def read_tokens(manifest: DataFrame, docs_at_once: int = 1000) -> DataFrame:
     """Read the files back: ``doc_id``, ``start`` (tokens of all documents before it), ``n_tokens`` and ``ids``.
 
-    ``ids`` are the document's bytes in the ``.bin`` file, end id included.
+    ``ids`` are the document's ids, end id included, as little-endian unsigned integers of 32 bits.
     """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for shard in (row for batch in batches for row in batch.itertuples()):
-            ids = np.memmap(f"{shard.path}.bin", ID_TYPE, "r")
-            (count, first), *_ = index = np.memmap(f"{shard.path}.idx", "<i8", "r").reshape(-1, 2)
+            index = np.memmap(f"{shard.path}.idx", "<i8", "r").reshape(-1, 2)
+            count, id_size = index[0]
+            ids = np.memmap(f"{shard.path}.bin", f"<u{id_size}", "r")
             for start in range(1, count + 1, docs_at_once):
                 rows = index[start : start + docs_at_once]
                 ends = rows[:, 1]
-                starts = np.concatenate([[index[start - 1, 1] if start > 1 else first], ends[:-1]])
+                starts = np.concatenate([[index[start - 1, 1] if start > 1 else 0], ends[:-1]])
                 yield pd.DataFrame({
                     "doc_id": rows[:, 0].copy(),
                     "start": shard.base + starts,
                     "n_tokens": ends - starts,
-                    "ids": [ids[a:b].tobytes() for a, b in zip(starts, ends)],
+                    "ids": [ids[a:b].astype("<u4").tobytes() for a, b in zip(starts, ends)],
                 })
 
     spread = manifest.repartition("shard")
