@@ -275,3 +275,9 @@ def test_stages_keep_the_columns(documents):
         result = stage(documents)
         assert result.columns == documents.columns
         assert {r.block for r in result.select("block").distinct().collect()} == {"own"}
+
+
+def test_near_lines_of_documents_without_id(spark):
+    first, near = "a line that is long enough", "a line that is long enougH"
+    cleaned = line_dedup.unique_lines(spark.createDataFrame([(None, first), (2**60 + 1, near), (2**60 + 3, first + "\nnew")], "doc_id long, text string"))
+    assert {(r.doc_id, r.text) for r in cleaned.collect()} == {(None, first), (2**60 + 1, ""), (2**60 + 3, "new")}

@@ -10,6 +10,9 @@ from tillscope.session import scratch_path
 #: Words are separated by these characters only, so accented letters and other blanks stay in words.
 BLANKS = " \t\n\x0b\x0c\r"
 
+#: Stands for a NULL document id where ids pass through pandas, which would turn them into inexact floats.
+NO_ID = -(1 << 63)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table of a folder."""

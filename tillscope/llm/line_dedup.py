@@ -9,8 +9,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.llm.common import BLANKS, saved, small_side
-from tillscope.llm.hashing import deletions
+from tillscope.llm.common import BLANKS, NO_ID, saved, small_side
+from tillscope.llm.hashing import PIECE, deletions
 
 KEYS = ["line_a", "line_b"]
 HALVES = ["half_1", "half_2", "half_3", "half_4"]
@@ -31,12 +31,25 @@ def _halves(line: Column) -> list[Column]:
 
 def _variants(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Every line with one character left out, and the line itself, as hashes; ``gap`` is where, or -1."""
+
+    def table(hashes: list[np.ndarray], places: list[dict]) -> pd.DataFrame:
+        sizes = [len(h) for h in hashes]
+        rows = np.repeat(np.arange(len(places)), sizes)
+        fields = {k: np.array([place[k] for place in places], np.int64)[rows] for k in ("doc_id", "copy", "pos")}
+        gaps = np.concatenate([np.append(np.arange(n - 1), -1) for n in sizes])
+        return pd.DataFrame({"variant": np.concatenate(hashes).view(np.int64), "gap": gaps, **fields})
+
     for batch in batches:
+        hashes, places, size = [], [], 0
         for place, line in zip(batch["place"], batch["line"]):
-            hashes = deletions(line)
-            yield pd.DataFrame({"variant": hashes.view(np.int64), "gap": np.append(np.arange(len(hashes) - 1), -1)}).assign(
-                **{k: place[k] for k in ("doc_id", "copy", "pos")}
-            )
+            hashes.append(deletions(line))
+            places.append(place)
+            size += len(line)
+            if size > PIECE:
+                yield table(hashes, places)
+                hashes, places, size = [], [], 0
+        if hashes:
+            yield table(hashes, places)
 
 
 def _near_repeats(firsts: DataFrame, lines: DataFrame) -> DataFrame:
@@ -78,9 +91,9 @@ def unique_lines(documents: DataFrame, min_chars: int = 20) -> DataFrame:
     lines stay; NULL texts stay NULL.  NULL ids come first.  Rows with equal ``doc_id`` and text are one
     document and keep the same lines.
     """
-    copy = F.xxhash64("text")
+    copy, known_id = F.xxhash64("text"), F.coalesce("doc_id", F.lit(NO_ID))
     lines = (
-        documents.select("doc_id", copy.alias("copy"), F.posexplode(F.split("text", "\n")).alias("pos", "line")).where(_worded(F.col("line")))
+        documents.select(known_id.alias("doc_id"), copy.alias("copy"), F.posexplode(F.split("text", "\n")).alias("pos", "line")).where(_worded(F.col("line")))
         .select(F.struct("doc_id", "copy", "pos").alias("place"), "line")
     )
     long_enough = F.length("line") >= min_chars
@@ -101,7 +114,7 @@ def unique_lines(documents: DataFrame, min_chars: int = 20) -> DataFrame:
     rebuilt = F.array_join(F.transform(stay, lambda i: F.get("_lines", i)), "\n")
     return (
         documents.select("doc_id", "text", F.struct("*").alias("row"))
-        .join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (copy == F.col("_copy")), "left")
+        .join(kept, (known_id == F.col("_id")) & (copy == F.col("_copy")), "left")
         .withColumn("_lines", F.split("text", "\n"))
         .withColumn("_first", F.coalesce("_kept", F.array().cast("array<int>")))
         .select(*((rebuilt if c == "text" else F.col("row")[c]).alias(c) for c in documents.columns))

@@ -130,9 +130,10 @@ def mix(
     filled = saved(
         some.groupBy("source_no", "block", "doc_id").agg(F.sum("size").alias("size"), F.first("need").alias("need"))
         .withColumn("order", random("block", "doc_id"))
-        .groupBy("source_no").applyInPandas(_fill, "doc_id long, source_no int, block long"),
+        .withColumn("doc_id", F.col("doc_id").cast("string"))  # exact next to NULL ids in pandas
+        .groupBy("source_no").applyInPandas(_fill, "doc_id string, source_no int, block long"),
         "mix-partly-taken",
-    ).select(F.col("doc_id").alias("_id"), F.lit(True).alias("_fits"))
+    ).select(F.col("doc_id").cast("long").alias("_id"), F.lit(True).alias("_fits"))
     mixed = (
         placed.join(dealt, ["source_no", "block"])
         .join(filled, F.col("doc_id").eqNullSafe(F.col("_id")), "left")

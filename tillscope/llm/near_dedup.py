@@ -88,8 +88,11 @@ def near_groups(documents: DataFrame) -> DataFrame:
     one document.  A NULL ``doc_id`` stays only where its group has no id.
     """
     documents = documents.select("doc_id", "text")
+    as_text = documents.withColumn("doc_id", F.col("doc_id").cast("string"))  # exact next to NULL ids in pandas
     profiles = saved(
-        documents.mapInPandas(_profiles, "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>"), "shingle-profiles"
+        as_text.mapInPandas(_profiles, "doc_id string, n_shingles long, set_a long, set_b long, keys array<long>")
+        .withColumn("doc_id", F.col("doc_id").cast("long")),
+        "shingle-profiles",
     )
     worded = profiles.where("n_shingles > 0")
     nodes = saved(worded.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"), F.first("keys").alias("keys")), "distinct-sets")

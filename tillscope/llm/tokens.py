@@ -22,11 +22,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.llm.common import saved
+from tillscope.llm.common import NO_ID, saved
 from tillscope.session import scratch_path
 
-#: Stands for a NULL document id in the index files.
-NO_ID = -(1 << 63)
 CACHED_WORDS = 1_000_000
 
 
@@ -77,7 +75,7 @@ def word_encoder(tokenizer_file: str) -> tuple[Callable[[list[str]], list[bytes]
 def write_tokens(documents: DataFrame, tokenizer_file: str, end_id: int, folder: str | None = None) -> DataFrame:
     """Encode every whole ``text`` and write the files in ascending ``doc_id`` order; returns the manifest.
 
-    NULL texts count as empty and hold only the end id.  NULL ids come first.  The manifest has one row
+    NULL texts count as empty and hold only the end id.  NULL ids come first, as the least 64-bit integer in the index.  The manifest has one row
     per shard: ``shard``, ``path`` (without ending), ``n_docs``, ``n_tokens`` and ``base``, the number of
     tokens in all shards before it.  A task writes under a name of its own, and the manifest lists the
     files of finished tasks only, so lost executors and repeated tasks do no harm.
