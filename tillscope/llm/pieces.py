@@ -8,12 +8,13 @@ from functools import cache, lru_cache
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-CACHED_WORDS = 600_000
-CACHED_PAIRS = 200_000
+CACHED_WORDS = 200_000
+CACHED_PAIRS = 100_000
 UNIGRAM, BPE = 1, 2
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 
@@ -125,10 +126,12 @@ def load(model_file: str) -> PieceModel:
 def encode(documents: DataFrame, model_file: str) -> DataFrame:
     """Add ``ids`` (array of int), the pieces of each whole ``text``; none for empty and NULL texts."""
 
-    @F.pandas_udf("array<int>")
-    def to_ids(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<int>")
+    def to_ids(texts: pa.Array) -> pa.Array:
         model = load(model_file)
-        return pd.Series([model.encode(text) for text in texts], dtype=object)
+        ids = [model.encode(text.as_py()) for text in texts]  # one text at a time leaves Arrow's memory
+        ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate(ids) if ids else np.zeros(0, np.int32))
 
     return documents.withColumn("ids", to_ids(F.coalesce("text", F.lit(""))))
 
