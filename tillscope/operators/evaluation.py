@@ -90,30 +90,18 @@ def mark_best(sweep: DataFrame) -> DataFrame:
 
 def threshold_tradeoff(sweep: DataFrame, default: float = 0.50, with_caught: bool = True) -> DataFrame:
     """The best row beside the row at ``default``, with the change in false positives (one row)."""
-    best = best_threshold(sweep)
-    dflt = sweep.filter(F.abs(F.col("threshold") - F.lit(default)) < 1e-9).limit(1)
-
-    def side(df: DataFrame, prefix: str) -> DataFrame:
-        cols = [
-            F.col("threshold").alias(f"{prefix}_threshold"),
-            F.col("f1").alias(f"{prefix}_f1"),
-            F.col("recall").alias(f"{prefix}_recall"),
-            F.col("false_positives").alias(f"{prefix}_false_positives"),
-        ]
-        if with_caught:
-            cols.append(F.col("tp").cast("long").alias(f"{prefix}_caught"))
-        return df.select(*cols, F.col("p").cast("long").alias(f"{prefix}_p"))
-
-    joined = attach_row(side(dflt, "default"), side(best, "best"))
-    keep = [
-        "default_threshold", "default_f1", "default_recall", "default_false_positives",
-        *(["default_caught"] if with_caught else []),
-        "best_threshold", "best_f1", "best_recall", "best_false_positives",
-        *(["best_caught"] if with_caught else []),
-    ]
-    extra = [F.col("best_p").alias("total_positives")] if with_caught else []
-    return joined.select(
-        *keep, *extra, (F.col("best_false_positives") - F.col("default_false_positives")).alias("fp_change")
+    row = F.struct(*sweep.columns)
+    sides = sweep.agg(
+        F.max(F.when(F.abs(F.col("threshold") - F.lit(default)) < 1e-9, row)).alias("default"),
+        F.max_by(row, F.struct("f1", -F.col("threshold"))).alias("best"),
+    )
+    names = {"threshold": "threshold", "f1": "f1", "recall": "recall", "false_positives": "false_positives"}
+    if with_caught:
+        names["tp"] = "caught"
+    return sides.select(
+        *(F.col(f"{side}.{c}").alias(f"{side}_{name}") for side in ("default", "best") for c, name in names.items()),
+        *([F.col("best.p").alias("total_positives")] if with_caught else []),
+        (F.col("best.false_positives") - F.col("default.false_positives")).alias("fp_change"),
     )
 
 
@@ -168,17 +156,9 @@ def roc_auc_approx(scored: DataFrame, label: str = "label", score: str = "score"
         F.percentile_approx(F.when(pos, F.col(score)), probs, accuracy).alias("pq"),
         F.percentile_approx(F.when(neg, F.col(score)), probs, accuracy).alias("nq"),
     )
-    share = F.aggregate(
-        F.col("pq"),
-        F.lit(0.0),
-        lambda acc, p: acc
-        + F.size(F.filter(F.col("nq"), lambda n: n < p)).cast("double")
-        + F.size(F.filter(F.col("nq"), lambda n: n == p)).cast("double") * 0.5,
-    )
-    auc = share / (F.size("pq").cast("double") * F.size("nq").cast("double"))
-    return agg.select(
-        "positives", "negatives", F.when((F.col("positives") > 0) & (F.col("negatives") > 0), auc).alias("roc_auc")
-    )
+    quantiles = agg.select(F.explode(F.array(F.struct(F.lit(1).alias("label"), F.col("pq").alias("q")), F.struct(F.lit(0).alias("label"), F.col("nq").alias("q")))).alias("c"))
+    curve = roc_auc(quantiles.select("c.label", F.explode("c.q").alias("score")), buckets=1)
+    return attach_row(agg.select("positives", "negatives"), curve.select("roc_auc"))
 
 
 def classifier_kpis(scored: DataFrame, threshold: float = 0.5, label: str = "label", score: str = "score") -> DataFrame:

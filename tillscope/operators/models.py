@@ -8,6 +8,9 @@ checkpoint folder (``checkpointInterval``).
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -15,7 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillscope.session import checkpoint_root
+from tillscope.session import checkpoint_root, scratch_path
+from tillscope.sources import latest_version, write_table
 
 FEATURES = "features"
 
@@ -80,6 +84,24 @@ def train_boosted_trees(
     return _fit(train, feature_cols, gbt)
 
 
+def fitted_once(spark: SparkSession, name: str, depends_on: tuple, fit: Callable[[], PipelineModel]) -> PipelineModel:
+    """The model that ``fit`` trains, saved in the shared checkpoint folder and loaded from there ever after.
+
+    ``depends_on`` holds all that the model follows from: the table's version and the settings.  Later jobs
+    and sessions with the same values score without another fit.  The record that names the saved model is
+    written last, so a fit that was cut short is never loaded.
+    """
+    root = (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)).rstrip("/")
+    record = f"{root}/models/{name}-{hashlib.sha256(repr(depends_on).encode()).hexdigest()[:16]}"
+    try:
+        version = latest_version(spark, record)
+    except FileNotFoundError:
+        path = scratch_path(spark, name)
+        fit().save(path)
+        version = write_table(spark.createDataFrame([(path,)], "path string"), record)
+    return PipelineModel.load(spark.read.parquet(version).first()["path"])
+
+
 def score(model: PipelineModel, df: DataFrame, threshold: float = 0.5, score_col: str = "score") -> DataFrame:
     """Positive-class probability ``score`` and ``predicted`` = 1 when score >= threshold (inclusive)."""
     scored = model.transform(df)

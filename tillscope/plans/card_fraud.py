@@ -3,15 +3,16 @@
 Flow: validate, remove whole-row duplicates, seeded stratified 80/20 split, z-score Amount and Time
 with training statistics, balanced class weights, then a logistic regression and a random forest.
 The forest is carried forward: its held-out scores are swept over thresholds and summarised.
-The prepared (split and scaled) table is checkpointed to the shared folder once and every fit and
-report reads that, so a lost executor never recomputes the deduplication and split.  Prepared data
-and fitted models are kept per input version (location, modification time, size), so a changed
-table is prepared and fitted afresh.
+The deduplicated table, the prepared (split and scaled) one and each model's held-out scores are
+checkpointed to the shared folder once, and every fit and report reads those.  They and the saved
+models belong to one input version (location, modification time, size), so a changed table is
+prepared and fitted afresh.
 """
 
 from __future__ import annotations
 
 import logging
+from functools import lru_cache
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +34,7 @@ SCALED = ["Amount", "Time"]
 MODEL_FEATURES = [f"V{i}" for i in range(1, 29)] + ["Amount_scaled", "Time_scaled"]
 SOURCE_COLUMNS = CARD_FEATURES + [LABEL]
 
-_PREPARED: dict[tuple, DataFrame] = {}
-_MODELS: dict[tuple, PipelineModel] = {}
+FOREST = {"num_trees": 100, "seed": SEED}
 
 
 def _stamp(spark: SparkSession, folder: str) -> tuple:
@@ -47,17 +47,24 @@ def cards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_cards(spark: SparkSession, folder: str) -> DataFrame:
-    """Card transactions with whole-row duplicates removed."""
-    return q.deduplicate(cards(spark, folder))
+    """Card transactions with whole-row duplicates removed, checkpointed."""
+    return _deduplicated(spark, folder, _stamp(spark, folder))
+
+
+@lru_cache(maxsize=8)
+def _deduplicated(spark: SparkSession, folder: str, stamp: tuple) -> DataFrame:
+    return cut_lineage(q.deduplicate(cards(spark, folder)))
 
 
 def prepared_cards(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicated rows with ``split`` and train-scaled ``Amount_scaled`` / ``Time_scaled``, checkpointed."""
-    key = _stamp(spark, folder)
-    if key not in _PREPARED:
-        split = fe.stratified_split(deduplicated_cards(spark, folder), LABEL, 0.2, SEED)
-        _PREPARED[key] = cut_lineage(fe.standardize(split, SCALED))
-    return _PREPARED[key]
+    return _prepared(spark, folder, _stamp(spark, folder))
+
+
+@lru_cache(maxsize=8)
+def _prepared(spark: SparkSession, folder: str, stamp: tuple) -> DataFrame:
+    split = fe.stratified_split(_deduplicated(spark, folder, stamp), LABEL, 0.2, SEED)
+    return cut_lineage(fe.standardize(split, SCALED))
 
 
 def _weighted_train(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,21 +74,27 @@ def _weighted_train(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fitted_model(spark: SparkSession, folder: str, kind: str) -> PipelineModel:
-    """The fitted 'logistic' or 'random_forest' model, trained once per table version and kept for scoring."""
-    key = (_stamp(spark, folder), kind)
-    if key not in _MODELS:
+    """The 'logistic' or 'random_forest' model, trained once per table version and saved for later scoring."""
+
+    def fit() -> PipelineModel:
         train = _weighted_train(spark, folder)
         if kind == "logistic":
-            _MODELS[key] = mdl.train_logistic(train, MODEL_FEATURES, LABEL, "weight")
-        else:
-            _MODELS[key] = mdl.train_random_forest(train, MODEL_FEATURES, LABEL, "weight", num_trees=100, seed=SEED)
-    return _MODELS[key]
+            return mdl.train_logistic(train, MODEL_FEATURES, LABEL, "weight")
+        return mdl.train_random_forest(train, MODEL_FEATURES, LABEL, "weight", **FOREST)
+
+    settings = FOREST if kind == "random_forest" else {}
+    return mdl.fitted_once(spark, f"card-{kind}", (_stamp(spark, folder)[1:], SEED, settings), fit)
+
+
+def test_scores(spark: SparkSession, folder: str, kind: str = "random_forest") -> DataFrame:
+    """Held-out rows with the model's fraud probability ``score`` and ``predicted`` at 0.50, checkpointed."""
+    return _scored(spark, folder, _stamp(spark, folder), kind)
 
 
-def test_scores(spark: SparkSession, folder: str, kind: str = "random_forest", threshold: float = 0.5) -> DataFrame:
-    """Held-out rows with the model's fraud probability ``score`` and ``predicted`` at ``threshold``."""
-    test = prepared_cards(spark, folder).filter(F.col("split") == "test")
-    return mdl.score(fitted_model(spark, folder, kind), test, threshold)
+@lru_cache(maxsize=8)
+def _scored(spark: SparkSession, folder: str, stamp: tuple, kind: str) -> DataFrame:
+    test = _prepared(spark, folder, stamp).filter(F.col("split") == "test")
+    return cut_lineage(mdl.score(fitted_model(spark, folder, kind), test, 0.5))
 
 
 def _quality_row(spark: SparkSession, folder: str, kind: str) -> DataFrame:
@@ -154,7 +167,7 @@ def fraud_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 def fraud_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every held-out transaction with the forest's fraud probability and its 0.50 decision."""
-    return test_scores(spark, folder, "random_forest", 0.5).select(*SOURCE_COLUMNS, "score", "predicted")
+    return test_scores(spark, folder).select(*SOURCE_COLUMNS, "score", "predicted")
 
 
 def fraud_model_classification_report(spark: SparkSession, folder: str) -> DataFrame:

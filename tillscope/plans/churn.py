@@ -3,12 +3,13 @@
 Model flow: parse TotalCharges (dropping blanks), label = Churn 'Yes', one-hot encode the text
 columns (every level but the alphabetically first), seeded stratified 80/20 split, positives
 weighted by negatives / positives, 300 boosted trees of depth 4 at rate 0.05.  The encoded and
-split table is checkpointed once; the fitted model is kept for scoring.
+split table and the held-out scores are checkpointed once; the fitted model is saved for later jobs.
 """
 
 from __future__ import annotations
 
 import logging
+from functools import lru_cache
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -35,9 +36,6 @@ TENURE_BANDS = ["0-6 months", "6-12 months", "1-2 years", "2+ years"]
 NUMERIC_SUMMARY = ["SeniorCitizen", "tenure", "MonthlyCharges"]
 ROUNDS, DEPTH, STEP = 300, 4, 0.05
 
-_PREPARED: dict[tuple, tuple[DataFrame, list[str]]] = {}
-_MODELS: dict[tuple, PipelineModel] = {}
-
 
 def churned() -> F.Column:
     """A subscriber churned when Churn is exactly 'Yes'."""
@@ -133,36 +131,45 @@ def churn_exploration_job(spark: SparkSession, folder: str, out: str | None = No
 
 def encoded_subscribers(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
     """Clean subscribers as ``customerID``, ``label``, ``split`` and model features; checkpointed once."""
-    key = table_stamp(spark, folder, "subscribers")
-    if key not in _PREPARED:
-        clean = clean_subscribers(spark, folder).withColumn("label", F.when(churned(), 1).otherwise(0))
-        base = clean.drop("Churn")
-        text = [f.name for f in SUBSCRIBERS.fields if f.dataType.simpleString() == "string" and f.name not in (KEY, "Churn", "TotalCharges")]
-        numeric = [c for c in base.columns if c not in text and c not in (KEY, "label")]
-        levels = fe.one_hot_levels(base, text)
-        encoded, flags = fe.one_hot_encode(base, text, levels)
-        split = fe.stratified_split(encoded, "label", 0.2, SEED, key_cols=[KEY])
-        _PREPARED[key] = (cut_lineage(split), numeric + flags)
-    return _PREPARED[key]
+    return _encoded(spark, folder, table_stamp(spark, folder, "subscribers"))
+
+
+@lru_cache(maxsize=8)
+def _encoded(spark: SparkSession, folder: str, stamp: tuple) -> tuple[DataFrame, list[str]]:
+    clean = clean_subscribers(spark, folder).withColumn("label", F.when(churned(), 1).otherwise(0))
+    base = clean.drop("Churn")
+    text = [f.name for f in SUBSCRIBERS.fields if f.dataType.simpleString() == "string" and f.name not in (KEY, "Churn", "TotalCharges")]
+    numeric = [c for c in base.columns if c not in text and c not in (KEY, "label")]
+    levels = fe.one_hot_levels(base, text)
+    encoded, flags = fe.one_hot_encode(base, text, levels)
+    split = fe.stratified_split(encoded, "label", 0.2, SEED, key_cols=[KEY])
+    return cut_lineage(split), numeric + flags
 
 
 def churn_model(spark: SparkSession, folder: str) -> PipelineModel:
-    """The fitted boosted-tree churn model (trained once per table version and kept)."""
-    key = table_stamp(spark, folder, "subscribers")
-    if key not in _MODELS:
+    """The boosted-tree churn model, trained once per table version and saved for later scoring."""
+
+    def fit() -> PipelineModel:
         data, feats = encoded_subscribers(spark, folder)
         weights = fe.class_weights(data, "label").select(
             "label", F.when(F.col("label") == 1, F.col("pos_weight_ratio")).otherwise(F.lit(1.0)).alias("weight")
         )
         train = fe.with_weights(data.filter(F.col("split") == "train"), weights, "label")
-        _MODELS[key] = mdl.train_boosted_trees(train, feats, "label", "weight", ROUNDS, DEPTH, STEP, SEED)
-    return _MODELS[key]
+        return mdl.train_boosted_trees(train, feats, "label", "weight", ROUNDS, DEPTH, STEP, SEED)
+
+    stamp = table_stamp(spark, folder, "subscribers")[1:]
+    return mdl.fitted_once(spark, "churn-boosted-trees", (stamp, ROUNDS, DEPTH, STEP, SEED), fit)
 
 
 def churn_test_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Held-out subscribers with churn probability ``score`` and the 0.50 decision."""
-    data, _ = encoded_subscribers(spark, folder)
-    return mdl.score(churn_model(spark, folder), data.filter(F.col("split") == "test"), 0.5)
+    """Held-out subscribers with churn probability ``score`` and the 0.50 decision, checkpointed."""
+    return _scored(spark, folder, table_stamp(spark, folder, "subscribers"))
+
+
+@lru_cache(maxsize=8)
+def _scored(spark: SparkSession, folder: str, stamp: tuple) -> DataFrame:
+    data, _ = _encoded(spark, folder, stamp)
+    return cut_lineage(mdl.score(churn_model(spark, folder), data.filter(F.col("split") == "test"), 0.5))
 
 
 def churn_importance(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,8 +238,7 @@ def churn_risk_tiers(spark: SparkSession, folder: str) -> DataFrame:
 def churn_metrics_summary(scored: DataFrame, importance: DataFrame, tiers: DataFrame) -> DataFrame:
     """Nine formatted (Metric, Value) rows: AUC, recall / precision at 0.50 and at the F1-best
     threshold, contract importance share, and churn in the top and bottom risk tiers."""
-    auc = ev.roc_auc(scored).select("roc_auc")
-    at50 = ev.classifier_kpis(scored, 0.5).select(F.col("recall").alias("r50"), F.col("precision").alias("p50"))
+    at50 = ev.classifier_kpis(scored, 0.5).select("roc_auc", F.col("recall").alias("r50"), F.col("precision").alias("p50"))
     best = ev.best_threshold(ev.threshold_sweep(scored)).select(
         F.col("threshold").alias("bt"), F.col("recall").alias("br"), F.col("precision").alias("bp")
     )
@@ -241,7 +247,7 @@ def churn_metrics_summary(scored: DataFrame, importance: DataFrame, tiers: DataF
         F.max(F.when(F.col("tier_order") == 5, F.col("churn_rate_pct"))).alias("high"),
         F.max(F.when(F.col("tier_order") == 1, F.col("churn_rate_pct"))).alias("low"),
     )
-    row = attach_row(attach_row(attach_row(attach_row(auc, at50), best), share), tier_rates)
+    row = attach_row(attach_row(attach_row(at50, best), share), tier_rates)
 
     def pct1(c: F.Column) -> F.Column:
         return F.concat(F.format_string("%.1f", c * 100.0), F.lit("%"))

@@ -27,19 +27,19 @@ TEST_NAME = "checkout_redesign"
 
 # ---------------------------------------------------------------- funnel and abandonment
 
-def conversion_funnel_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-channel conversion funnel over the three months before 2026-07-01."""
-    return commerce.conversion_funnel(read_table(spark, folder, "web_sessions"), FUNNEL_AS_OF, 3)
+def conversion_funnel_report(spark: SparkSession, folder: str, as_of: str = FUNNEL_AS_OF) -> DataFrame:
+    """Per-channel conversion funnel over the three months before ``as_of``."""
+    return commerce.conversion_funnel(read_table(spark, folder, "web_sessions"), as_of, 3)
 
 
-def conversion_funnel_approx_report(spark: SparkSession, folder: str) -> DataFrame:
+def conversion_funnel_approx_report(spark: SparkSession, folder: str, as_of: str = FUNNEL_AS_OF) -> DataFrame:
     """Per-channel funnel with sketch-based distinct session counts (for very large session logs)."""
-    return commerce.conversion_funnel_approx(read_table(spark, folder, "web_sessions"), FUNNEL_AS_OF, 3)
+    return commerce.conversion_funnel_approx(read_table(spark, folder, "web_sessions"), as_of, 3)
 
 
-def cart_abandonment_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-channel abandoned cart value over the three months before 2026-07-01."""
-    return commerce.cart_abandonment(read_table(spark, folder, "web_sessions"), FUNNEL_AS_OF, 3)
+def cart_abandonment_report(spark: SparkSession, folder: str, as_of: str = FUNNEL_AS_OF) -> DataFrame:
+    """Per-channel abandoned cart value over the three months before ``as_of``."""
+    return commerce.cart_abandonment(read_table(spark, folder, "web_sessions"), as_of, 3)
 
 
 _FUNNEL_CORE = f"""
@@ -206,10 +206,10 @@ def cohort_retention_by_person_report(spark: SparkSession, folder: str) -> DataF
     return commerce.cohort_retention(t["shop_orders"], t["buyers"], key="customer_unique_id")
 
 
-def weekly_revenue_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Weekly delivered revenue over the six months before 2026-01-01."""
+def weekly_revenue_report(spark: SparkSession, folder: str, as_of: str = WEEKLY_AS_OF) -> DataFrame:
+    """Weekly delivered revenue over the six months before ``as_of``."""
     t = read_tables(spark, folder, ["shop_orders", "order_items"])
-    return commerce.weekly_revenue(t["shop_orders"], t["order_items"], WEEKLY_AS_OF, 6)
+    return commerce.weekly_revenue(t["shop_orders"], t["order_items"], as_of, 6)
 
 
 def seller_delivery_report(spark: SparkSession, folder: str) -> DataFrame:

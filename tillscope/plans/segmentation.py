@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache, reduce
 
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.operators import segmentation as seg
-from tillscope.operators.ranking import attach_row
 from tillscope.session import cut_lineage, scratch_path
 from tillscope.functions import as_timestamp, ntz_literal
 from tillscope.sources import read_table, table_stamp, write_csv
@@ -36,9 +36,6 @@ ACTIONS = {
     "At Risk / Churned": "Ask why they stopped and make one time-limited offer.",
 }
 
-_SCALED: dict[tuple, DataFrame] = {}
-_MODELS: dict[tuple, KMeansModel] = {}
-
 
 def clean_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Clean invoice lines with revenue."""
@@ -52,19 +49,23 @@ def rfm(spark: SparkSession, folder: str) -> DataFrame:
 
 def scaled_rfm(spark: SparkSession, folder: str) -> DataFrame:
     """Raw and scaled RFM per customer, checkpointed once per table folder."""
-    key = table_stamp(spark, folder, "invoice_lines")
-    if key not in _SCALED:
-        raw = rfm(spark, folder)
-        _SCALED[key] = cut_lineage(raw.join(seg.log_standardize(raw), "customer_id"))
-    return _SCALED[key]
+    return _scaled(spark, folder, table_stamp(spark, folder, "invoice_lines"))
+
+
+@lru_cache(maxsize=8)
+def _scaled(spark: SparkSession, folder: str, stamp: tuple) -> DataFrame:
+    raw = rfm(spark, folder)
+    return cut_lineage(raw.join(seg.log_standardize(raw), "customer_id"))
 
 
 def kmeans_model(spark: SparkSession, folder: str, k: int = K) -> KMeansModel:
     """Best-of-10 k-means model of the scaled features (kept per input version and k)."""
-    key = (table_stamp(spark, folder, "invoice_lines"), k)
-    if key not in _MODELS:
-        _MODELS[key] = seg.best_kmeans(scaled_rfm(spark, folder).select("customer_id", *seg.SCALED), k, STARTS, SEED, MAX_ITER)
-    return _MODELS[key]
+    return _fitted(spark, folder, table_stamp(spark, folder, "invoice_lines"), k)
+
+
+@lru_cache(maxsize=32)
+def _fitted(spark: SparkSession, folder: str, stamp: tuple, k: int) -> KMeansModel:
+    return seg.best_kmeans(_scaled(spark, folder, stamp).select("customer_id", *seg.SCALED), k, STARTS, SEED, MAX_ITER)
 
 
 def clustered(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
@@ -153,20 +154,20 @@ def segment_silhouette_sampled(spark: SparkSession, folder: str) -> DataFrame:
 def kmeans_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Inertia and exact mean silhouette for k = 2..10 (diagnostic; the chosen k stays 5).
 
-    The models for all k are fitted as concurrent Spark jobs (each itself best of 10 starts).
+    The models for all k are fitted as concurrent Spark jobs (each itself best of 10 starts), and one pass
+    over the distances between customers serves all of them.
     """
-    scaled_rfm(spark, folder)
+    scaled = scaled_rfm(spark, folder).select("customer_id", *seg.SCALED)
     with ThreadPoolExecutor(max_workers=3) as pool:
-        list(pool.map(lambda k: kmeans_model(spark, folder, k), SWEEP_KS))
-    rows = []
-    for k in SWEEP_KS:
-        c = clustered(spark, folder, k)
-        part = attach_row(seg.inertia(c), seg.silhouette(c).select("silhouette"))
-        rows.append(part.select(F.lit(k).alias("k"), "inertia", "silhouette", F.lit(k == K).alias("chosen")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+        models = list(pool.map(lambda k: kmeans_model(spark, folder, k), SWEEP_KS))
+    for k, model in zip(SWEEP_KS, models):
+        scaled = seg.assign_clusters(scaled, model, str(k))
+    scaled = cut_lineage(scaled)
+    inertias = [seg.inertia(scaled.select(*seg.SCALED, F.col(str(k)).alias("cluster"))).select(F.lit(k).alias("k"), "inertia") for k in SWEEP_KS]
+    silhouettes = cut_lineage(seg.silhouettes(scaled, [str(k) for k in SWEEP_KS]))
+    return reduce(DataFrame.unionByName, inertias).join(silhouettes, F.col("k") == F.col("clustering").cast("int")).select(
+        "k", "inertia", "silhouette", (F.col("k") == K).alias("chosen")
+    )
 
 
 def rfm_segment_migration(spark: SparkSession, folder: str, snapshot: str = MIGRATION_SNAPSHOT) -> DataFrame:

@@ -51,7 +51,7 @@ def latest_version(spark: SparkSession, table: str) -> str:
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     done = [
         s.getPath().getName()
-        for s in fs.listStatus(path)
+        for s in (fs.listStatus(path) if fs.exists(path) else [])
         if s.isDirectory() and s.getPath().getName().startswith("v=")
         and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
     ]
