@@ -235,6 +235,12 @@ def _assign_tiers(scored: DataFrame, edges_row: DataFrame, score: str) -> DataFr
     return with_edges.withColumn("tier_order", tier.cast("int"))
 
 
+def with_risk_tier(scored: DataFrame, score: str = "score") -> DataFrame:
+    """Add each row's ``tier``, by exact quintiles of all scores; equal scores share a tier."""
+    tiered = _assign_tiers(scored, exact_quantiles(scored, score, TIER_PROBS), score)
+    return tiered.select(*scored.columns, F.get(F.array(*map(F.lit, TIER_LABELS)), F.col("tier_order") - 1).alias("tier"))
+
+
 def risk_tiers(
     scored: DataFrame,
     label: str = "label",

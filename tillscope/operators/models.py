@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillscope.session import checkpoint_root, scratch_path
+from tillscope.session import checkpoint_root, lasting_path, scratch_path
 from tillscope.sources import latest_version, write_table
 
 FEATURES = "features"
@@ -91,8 +91,7 @@ def fitted_once(spark: SparkSession, name: str, depends_on: tuple, fit: Callable
     and sessions with the same values score without another fit.  The record that names the saved model is
     written last, so a fit that was cut short is never loaded.
     """
-    root = (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)).rstrip("/")
-    record = f"{root}/models/{name}-{hashlib.sha256(repr(depends_on).encode()).hexdigest()[:16]}"
+    record = lasting_path(spark, f"models/{name}-{hashlib.sha256(repr(depends_on).encode()).hexdigest()[:16]}")
     try:
         version = latest_version(spark, record)
     except FileNotFoundError:

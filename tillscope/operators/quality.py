@@ -7,7 +7,7 @@ single aggregate; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions import pct
@@ -83,8 +83,12 @@ def class_histogram(df: DataFrame, value: str = "Amount", label: str = "Class",
     )
 
 
+def parsed_number(column: str) -> Column:
+    """A text column as a number after trimming, NULL where it is none."""
+    text = F.trim(F.col(column))
+    return F.when(text.rlike(NUMBER_TEXT), F.nullif(text.try_cast("double"), F.lit(float("nan"))))
+
+
 def coerce_numeric(df: DataFrame, column: str) -> DataFrame:
     """Parse a text column as a decimal number after trimming; rows that do not parse are dropped."""
-    text = F.trim(F.col(column))
-    parsed = F.when(text.rlike(NUMBER_TEXT), text.try_cast("double"))
-    return df.withColumn(column, parsed).filter(F.col(column).isNotNull() & ~F.isnan(F.col(column)))
+    return df.withColumn(column, parsed_number(column)).filter(F.col(column).isNotNull())

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.plans import alerts, card_fraud, churn, commerce, monitoring, segmentation, streams
+from tillscope.plans import alerts, card_fraud, churn, commerce, fraud_release, monitoring, segmentation, streams
 
 Report = Callable[[SparkSession, str], DataFrame]
 
@@ -26,6 +26,8 @@ def reports() -> dict[str, Report]:
         "alert_score_drift": monitoring.alert_score_drift_report,
         "alert_case_backlog": monitoring.alert_case_backlog_report,
         "chargeback_recovery_by_month": monitoring.chargeback_recovery_by_month_report,
+        "account_activity_features": monitoring.account_activity_features,
+        "fraud_monitoring_job": monitoring.fraud_monitoring_job,
         "alert_threshold_sweep": alerts.alert_threshold_sweep,
         "alert_best_threshold": alerts.alert_best_threshold,
         "alert_threshold_tradeoff": alerts.alert_threshold_tradeoff,
@@ -52,6 +54,8 @@ def reports() -> dict[str, Report]:
         "fraud_model_classification_report": card_fraud.fraud_model_classification_report,
         "fraud_threshold_sweep": card_fraud.fraud_threshold_sweep,
         "fraud_threshold_tradeoff": card_fraud.fraud_threshold_tradeoff,
+        "fraud_model_release_job": fraud_release.fraud_model_release_job,
+        "fraud_feed_scoring_job": fraud_release.fraud_feed_scoring_job,
         "subscribers_total_charges_clean": churn.subscribers_total_charges_clean,
         "subscribers_overview": churn.subscribers_overview,
         "subscribers_missing_counts": churn.subscribers_missing_counts,
@@ -70,6 +74,7 @@ def reports() -> dict[str, Report]:
         "churn_contract_importance_share": churn.churn_contract_importance_share,
         "churn_risk_tiers": churn.churn_risk_tiers,
         "churn_model_job": churn.churn_model_job,
+        "churn_targeting_job": churn.churn_targeting_job,
         "conversion_funnel": commerce.conversion_funnel_report,
         "conversion_funnel_approx": commerce.conversion_funnel_approx_report,
         "conversion_funnel_stream": streams.conversion_funnel_stream,
@@ -99,6 +104,8 @@ def reports() -> dict[str, Report]:
         "monthly_revenue_growth": commerce.monthly_revenue_growth_report,
         "commerce_table_counts": commerce.commerce_table_counts_report,
         "commerce_exports_job": commerce.commerce_exports_job,
+        "experiment_readout": commerce.experiment_readout_report,
+        "shop_quality_job": commerce.shop_quality_job,
         "invoice_lines_clean": segmentation.invoice_lines_clean,
         "rfm_features": segmentation.rfm_features,
         "rfm_log_standardized": segmentation.rfm_log_standardized,
@@ -111,4 +118,5 @@ def reports() -> dict[str, Report]:
         "segment_silhouette_sampled": segmentation.segment_silhouette_sampled,
         "segmentation_job": segmentation.segmentation_job,
         "rfm_segment_migration": segmentation.rfm_segment_migration,
+        "product_affinity": segmentation.product_affinity,
     }

@@ -35,6 +35,9 @@ TENURE_EDGES = [0, 6, 12, 24, 72]
 TENURE_BANDS = ["0-6 months", "6-12 months", "1-2 years", "2+ years"]
 NUMERIC_SUMMARY = ["SeniorCitizen", "tenure", "MonthlyCharges"]
 ROUNDS, DEPTH, STEP = 300, 4, 0.05
+TEXT_FEATURES = [
+    f.name for f in SUBSCRIBERS.fields if f.dataType.simpleString() == "string" and f.name not in (KEY, "Churn", "TotalCharges")
+]
 
 
 def churned() -> F.Column:
@@ -138,10 +141,9 @@ def encoded_subscribers(spark: SparkSession, folder: str) -> tuple[DataFrame, li
 def _encoded(spark: SparkSession, folder: str, stamp: tuple) -> tuple[DataFrame, list[str]]:
     clean = clean_subscribers(spark, folder).withColumn("label", F.when(churned(), 1).otherwise(0))
     base = clean.drop("Churn")
-    text = [f.name for f in SUBSCRIBERS.fields if f.dataType.simpleString() == "string" and f.name not in (KEY, "Churn", "TotalCharges")]
-    numeric = [c for c in base.columns if c not in text and c not in (KEY, "label")]
-    levels = fe.one_hot_levels(base, text)
-    encoded, flags = fe.one_hot_encode(base, text, levels)
+    numeric = [c for c in base.columns if c not in TEXT_FEATURES and c not in (KEY, "label")]
+    levels = fe.one_hot_levels(base, TEXT_FEATURES)
+    encoded, flags = fe.one_hot_encode(base, TEXT_FEATURES, levels)
     split = fe.stratified_split(encoded, "label", 0.2, SEED, key_cols=[KEY])
     return cut_lineage(split), numeric + flags
 
@@ -235,6 +237,24 @@ def churn_risk_tiers(spark: SparkSession, folder: str) -> DataFrame:
     return ev.risk_tiers(churn_test_scores(spark, folder), names=("customers", "churned", "churn_rate_pct"))
 
 
+def churn_targeting_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all current subscribers with the saved churn model and put them into five risk tiers.
+
+    Subscribers without a valid TotalCharges can't be scored; they are listed with NULL score and tier.
+    """
+    model = churn_model(spark, folder)
+    current = subscribers(spark, folder).filter(~F.coalesce(churned(), F.lit(False)))
+    current = current.withColumns({"TotalCharges": q.parsed_number("TotalCharges"), "_contract": F.col("Contract")})
+    flags = model.stages[0].getInputCols()
+    levels = {c: [flag[len(c) + 1 :] for flag in flags if flag.startswith(f"{c}_")] for c in TEXT_FEATURES}
+    encoded, _ = fe.one_hot_encode(current.filter(F.col("TotalCharges").isNotNull()), TEXT_FEATURES, levels, drop_first=False)
+    columns = [KEY, F.col("_contract").alias("Contract"), "MonthlyCharges"]
+    scored = cut_lineage(mdl.score(model, encoded).select(*columns, "score"))
+    return ev.with_risk_tier(scored).unionByName(
+        current.filter(F.col("TotalCharges").isNull()).select(*columns), allowMissingColumns=True
+    )
+
+
 def churn_metrics_summary(scored: DataFrame, importance: DataFrame, tiers: DataFrame) -> DataFrame:
     """Nine formatted (Metric, Value) rows: AUC, recall / precision at 0.50 and at the F1-best
     threshold, contract importance share, and churn in the top and bottom risk tiers."""

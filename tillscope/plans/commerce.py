@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.operators import commerce, experiments
+from tillscope.operators import commerce, experiments, shop_quality
 from tillscope.operators import order_master as om
 from tillscope.plans.sqltext import div, money, pct, rhe, rhu
 from tillscope.session import scratch_path
@@ -560,3 +560,62 @@ SELECT cohort_week, weeks_since_landing, cohort_users, active_users, sessions, p
        CAST(round(CAST(100 * buyers AS DECIMAL(38, 10)) / cohort_users, 2) AS DOUBLE) AS cohort_conversion_pct
 FROM w JOIN c USING (cohort_week)
 """
+
+
+def experiment_readout_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Decision table over all experiments: split check, conversion within 14 days, lift and significance."""
+    return experiments.experiment_readout(read_table(spark, folder, "ab_assignments"), read_table(spark, folder, "shop_orders"))
+
+
+EXPERIMENT_READOUT_SQL = f"""
+WITH u AS (SELECT a.test_name, a.test_variant, a.user_id, bool_or(o.order_id IS NOT NULL) AS converted
+           FROM ab_assignments a LEFT JOIN shop_orders o
+             ON o.customer_id = a.user_id AND o.order_status = 'delivered'
+            AND o.order_purchase_timestamp BETWEEN a.assigned_at AND a.assigned_at + INTERVAL 14 DAY
+           WHERE a.test_variant IN ('A', 'B') GROUP BY ALL),
+c AS (SELECT test_name, count(*) FILTER (test_variant = 'A') AS users_a, count(*) FILTER (test_variant = 'B') AS users_b,
+             count(*) FILTER (test_variant = 'A' AND converted) AS converted_a,
+             count(*) FILTER (test_variant = 'B' AND converted) AS converted_b FROM u GROUP BY test_name),
+r AS (SELECT *, {div('converted_b', 'users_b')} - {div('converted_a', 'users_a')} AS lift,
+             {div('converted_a + converted_b', 'users_a + users_b')} AS q FROM c),
+z AS (SELECT *, lift / NULLIF(sqrt(q * (1 - q) * ({div('1', 'users_a')} + {div('1', 'users_b')})), 0) AS z_score FROM r)
+SELECT test_name, users_a, users_b, converted_a, converted_b, 100 * lift AS absolute_lift_pct, z_score,
+       CASE WHEN abs({pct('users_a', 'users_a + users_b')} - 50) > 5 THEN '{experiments.SRM_WARNING}'
+            WHEN abs(z_score) >= 1.96 THEN '{experiments.SIGNIFICANT}' ELSE '{experiments.NOT_SIGNIFICANT}' END AS verdict
+FROM z
+"""
+
+
+def shop_quality_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the key of every row that fails a check of the shop tables; return rows checked and failed per check."""
+    tables = read_tables(spark, folder, ["shop_orders", "buyers", "order_items", "order_reviews"])
+    written = write_table(shop_quality.failing_rows(*tables.values()), out or scratch_path(spark, "shop_quality"))
+    failed = spark.read.parquet(written).groupBy("check_name").agg(F.count(F.lit(1)).alias("rows_failed"))
+    checks = spark.createDataFrame(list(shop_quality.CHECKS.items()), "check_name string, table_name string")
+    return (
+        checks.join(table_counts(tables), "table_name").join(failed, "check_name", "left")
+        .select("check_name", "table_name", F.col("rows").alias("rows_checked"), F.coalesce("rows_failed", F.lit(0)).alias("rows_failed"))
+    )
+
+
+SHOP_QUALITY_SQL = """
+WITH o AS (SELECT *, order_purchase_timestamp AS d1, order_approved_at AS d2, order_delivered_carrier_date AS d3,
+                  order_delivered_customer_date AS d4 FROM shop_orders),
+f AS (
+  SELECT 'no_buyer' AS check_name, 'shop_orders' AS table_name, count(*) AS rows_checked,
+         count(*) FILTER (customer_id NOT IN (SELECT customer_id FROM buyers)) AS rows_failed FROM o
+  UNION ALL SELECT 'no_items', 'shop_orders', count(*), count(*) FILTER (order_id NOT IN (SELECT order_id FROM order_items)) FROM o
+  UNION ALL SELECT 'no_delivery_date', 'shop_orders', count(*), count(*) FILTER (order_status = 'delivered' AND d4 IS NULL) FROM o
+  UNION ALL SELECT 'dates_out_of_order', 'shop_orders', count(*),
+                   count(*) FILTER (d2 < d1 OR d3 < d1 OR d4 < d1 OR d3 < d2 OR d4 < d2 OR d4 < d3) FROM o
+  UNION ALL SELECT 'item_without_order', 'order_items', count(*),
+                   count(*) FILTER (order_id NOT IN (SELECT order_id FROM shop_orders)) FROM order_items
+  UNION ALL SELECT 'review_without_order', 'order_reviews', count(*),
+                   count(*) FILTER (order_id NOT IN (SELECT order_id FROM shop_orders)) FROM order_reviews
+  UNION ALL SELECT 'several_reviews', 'order_reviews', count(*), count(*) FILTER (n > 1)
+            FROM (SELECT count(*) OVER (PARTITION BY order_id) AS n FROM order_reviews)
+  UNION ALL SELECT 'shared_review_id', 'order_reviews', count(*), count(*) FILTER (lo <> hi)
+            FROM (SELECT min(order_id) OVER w AS lo, max(order_id) OVER w AS hi FROM order_reviews WINDOW w AS (PARTITION BY review_id))
+  UNION ALL SELECT 'untidy_city', 'buyers', count(*), count(*) FILTER (lower(trim(customer_city)) <> customer_city) FROM buyers)
+SELECT * FROM f
+"""

@@ -16,6 +16,7 @@ from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillscope.operators import baskets
 from tillscope.operators import segmentation as seg
 from tillscope.session import cut_lineage, scratch_path
 from tillscope.functions import as_timestamp, ntz_literal
@@ -215,3 +216,21 @@ SELECT customer_id, (r - mr) / CASE WHEN sr = 0 THEN 1 ELSE sr END AS r_scaled,
        (f - mf) / CASE WHEN sf = 0 THEN 1 ELSE sf END AS f_scaled, (m - mm) / CASE WHEN sm = 0 THEN 1 ELSE sm END AS m_scaled
 FROM l, s
 """
+
+
+def product_affinity(spark: SparkSession, folder: str, min_pct: float = 1) -> DataFrame:
+    """Products bought together on at least ``min_pct`` percent of invoices, with confidence and lift."""
+    return baskets.product_affinity(clean_lines(spark, folder), min_pct)
+
+
+PRODUCT_AFFINITY_SQL = """
+WITH b AS (SELECT DISTINCT invoice, stock_code FROM invoice_lines
+           WHERE customer_id IS NOT NULL AND description IS NOT NULL AND quantity > 0 AND price > 0 AND NOT starts_with(invoice, 'C')),
+n AS (SELECT count(DISTINCT invoice) AS total FROM b),
+s AS (SELECT stock_code, count(*) AS n FROM b GROUP BY stock_code),
+p AS (SELECT x.stock_code AS a, y.stock_code AS b, count(*) AS n FROM b x JOIN b y ON x.invoice = y.invoice AND x.stock_code < y.stock_code
+      GROUP BY ALL)
+SELECT p.a AS stock_code_a, p.b AS stock_code_b, p.n AS baskets_together, sa.n AS baskets_a, sb.n AS baskets_b,
+       p.n / sa.n AS confidence_a_to_b, p.n / sb.n AS confidence_b_to_a, p.n * total / (sa.n * sb.n) AS lift
+FROM p JOIN s sa ON sa.stock_code = p.a JOIN s sb ON sb.stock_code = p.b, n WHERE 100 * p.n >= total
+"""

@@ -26,6 +26,7 @@ FRAUD_ALERTS = _struct(
 )
 CARD_FEATURES = ["Time"] + [f"V{i}" for i in range(1, 29)] + ["Amount"]
 CARD_TRANSACTIONS = _struct(*[(c, _D) for c in CARD_FEATURES], ("Class", _I))
+CARD_HISTORY = _struct(("record_id", _L), *[(c, _D) for c in CARD_FEATURES], ("Class", _I))
 INVOICE_LINES = _struct(
     ("invoice", _S), ("stock_code", _S), ("description", _S), ("quantity", _L), ("invoice_date", _TS),
     ("price", _D), ("customer_id", _L), ("country", _S),
@@ -66,6 +67,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "chargebacks": CHARGEBACKS,
     "fraud_alerts": FRAUD_ALERTS,
     "card_transactions": CARD_TRANSACTIONS,
+    "card_history": CARD_HISTORY,
     "invoice_lines": INVOICE_LINES,
     "web_sessions": WEB_SESSIONS,
     "shop_orders": SHOP_ORDERS,
