@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import string
+from array import array
 from functools import cache, lru_cache
 
 import ahocorasick
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 CACHED_WORDS = 200_000
-CACHED_PAIRS = 100_000
+CACHED_PAIRS = 200_000
 UNIGRAM, BPE = 1, 2
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 
@@ -52,9 +54,19 @@ class PieceModel:
         self.apart = lru_cache(CACHED_PAIRS)(lambda left, right: self.merged(left + right) == [left, right])
         # No piece spans these places, so what lies between them is encoded once and remembered.
         whole = any(re.search(f"[^{SPACE}]{SPACE}|\n", piece) for piece in self.scores)
-        self.words = re.compile("(?s).+" if whole else f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
+        marks = re.escape("".join(sorted(self.marks())))
+        apart = f"{SPACE}*[{marks}]+|" if marks else ""
+        self.words = re.compile("(?s).+" if whole else f"\n|{apart}{SPACE}*[^{SPACE}\n{marks}]+|{SPACE}+")
         self.known: dict[str, bytes] = {}
 
+    def marks(self) -> set[str]:
+        """Punctuation and all that pieces join with it; none if that includes letters."""
+        joined = {frozenset(pair) for piece in self.scores for pair in zip(piece, piece[1:]) if SPACE not in pair}
+        marks = set(string.punctuation)
+        while more := {char for pair in joined if pair & marks for char in pair - marks}:
+            marks |= more
+        return set() if any(map(str.isalpha, marks)) else marks
+
     def merged(self, text: str) -> list[str]:
         """Merge neighbours by score, best first, as BPE is defined; for short strings."""
         parts = list(text)
@@ -107,7 +119,7 @@ class PieceModel:
         ids = list(map(known.get, words))
         if None in ids:
             for word in {w for w, found in zip(words, ids) if found is None}:
-                known[word] = np.array(self.search(word), np.int32).tobytes()
+                known[word] = array("i", self.search(word)).tobytes()
             ids = map(known.__getitem__, words)
         return np.frombuffer(b"".join(ids), np.int32)
 
