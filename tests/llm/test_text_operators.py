@@ -260,6 +260,50 @@ def test_licenses_are_found_wherever_they_stand(spark):
     assert {(r.doc_id, r.license) for r in found} == {(i, name) for i, _, name in rows if name}
 
 
+def test_standard_terms_tell_licenses_apart(spark):
+    """Usual texts of licences, here with invented holders and list marks of their own."""
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the "
+        "following conditions are met:\n * {} Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer.\n * {} Redistributions in binary form must reproduce the above copyright notice, "
+        "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+        "distribution.\n"
+    )
+    disclaimer = 'THIS SOFTWARE IS PROVIDED BY {} "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.\n'
+    last = "{} Neither the name of Example Works nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.\n"
+    two = bsd.format("1.", "2.") + disclaimer.format("JO DOE")
+    three = bsd.format("1.", "2.") + last.format("3.") + disclaimer.format("EXAMPLE WORKS")
+    four = bsd.format("1.", "2.") + (
+        "3. All advertising materials mentioning features or use of this software must display the following acknowledgement: "
+        "This product includes software developed by Example Works and its contributors.\n"
+    ) + last.format("4.") + disclaimer.format("EXAMPLE WORKS")
+    header = (
+        "Sample is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as published "
+        "by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    )
+    mit = (
+        'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation '
+        'files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, '
+        "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software "
+        "is furnished to do so, subject to the following conditions:\n\nThe above copyright notice and this permission notice shall be "
+        "included in all copies or substantial portions of the Software."
+    )
+    isc = (
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided "
+        "that the above copyright notice and this permission notice appear in all copies."
+    )
+    texts = [
+        (mit, {"MIT"}), (isc, {"ISC"}), (two, {"BSD-2-Clause"}), (three, {"BSD-3-Clause"}), (four, {"BSD-4-Clause"}),
+        (bsd.format("", "") + last.format("*") + disclaimer.format("US"), {"BSD-3-Clause"}), (three + two, {"BSD-2-Clause", "BSD-3-Clause"}),
+        (header.format("General", 2), {"GPL-2.0"}), (header.format("General", 3), {"GPL-3.0"}), (header.format("Lesser General", 2.1), {"LGPL-2.1"}),
+        (header.format("Lesser General", 3), {"LGPL-3.0"}), (header.format("Affero General", 3), {"AGPL-3.0"}),
+        ("Redistribution and use in source and binary forms, with or without modification, are permitted by nobody.", set()),
+    ]
+    rows = [(i, f"{prose(i, i * 40)}\n{text}\n{prose(i + 50, 300)}") for i, (text, _) in enumerate(texts)]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license) for r in found} == {(i, name) for i, (_, names) in enumerate(texts) for name in names}
+
+
 def test_empty_tables(nothing):
     file = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
     sized = nothing.withColumn("size", F.lit(1))
