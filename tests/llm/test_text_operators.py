@@ -165,6 +165,17 @@ def test_mix_meets_targets_and_repeats(spark):
     assert sorted(map(tuple, mixed.select("doc_id", "copy", "shard").collect())) == sorted(map(tuple, again.select("doc_id", "copy", "shard").collect()))
 
 
+def test_mix_passes_over_documents_larger_than_the_need(spark):
+    docs = [(1000 * s + i, f"s{s:02}", 400_000 if i == 0 else 2000 + i) for s in range(12) for i in range(250)]
+    table = spark.createDataFrame(docs, "doc_id long, source string, size long")
+    mixed, sources = mixing.mix(table, weights=[1], share=0.4, block_size=50_000)
+    taken = {r.source: r for r in mixed.groupBy("source").agg(F.sum("size").alias("size"), F.collect_set("doc_id").alias("ids")).collect()}
+    for r in sources.collect():
+        left_out = min(size for i, source, size in docs if source == r.source and i not in taken[r.source].ids)
+        assert 0 <= r.target - taken[r.source].size < left_out
+    assert mixed.count() == mixed.select("doc_id").distinct().count()
+
+
 def test_quotas_are_exact_and_even():
     quotas = np.array([500, 3, 0, 97])
     dealt = mixing.split_quotas(quotas, 7, seed=1)

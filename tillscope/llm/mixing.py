@@ -66,11 +66,48 @@ def split_quotas(quotas: np.ndarray, shards: int, seed: int) -> np.ndarray:
 
 def _fill(rows: pd.DataFrame) -> pd.DataFrame:
     """Take documents of one block, in their random order, while they fit into what the source still needs."""
+    rows = rows.sort_values(["order", "doc_id"])
     left, taken = rows["need"].iloc[0], []
-    for size in rows.sort_values(["order", "doc_id"])["size"]:
+    for size in rows["size"]:
         taken.append(size <= left)
         left -= size * taken[-1]
-    return rows.sort_values(["order", "doc_id"])[taken][["doc_id", "source_no", "block"]]
+    return rows[taken][["doc_id", "source_no", "block", "size"]]
+
+
+def _top_up(sizes: DataFrame, needs: DataFrame, seed: int) -> DataFrame:
+    """Choose documents of ``sizes`` until what a source still needs is less than any document left.
+
+    ``sizes`` has ``source_no``, ``block``, its ``place`` in the source's random order, ``doc_id`` and
+    ``size``; ``needs`` has ``source_no`` and ``need``.  Each pass goes on from the block where the last one
+    stopped, with the documents that still fit: it takes blocks of them whole up to the first that exceeds
+    the need, and fills up from that one.  Documents passed over are larger than the need, which only falls.
+    """
+    spark, columns = sizes.sparkSession, ["doc_id", "source_no", "block", "size"]
+    chosen = spark.createDataFrame([], sizes.select(*columns).schema)
+    needs = needs.select("source_no", F.lit(0).alias("passed"), F.col("need").cast("double").alias("need"))
+    while True:
+        fitting = sizes.join(F.broadcast(needs), "source_no").where("place > passed and size <= need").drop("passed")
+        in_turn = Window.partitionBy("source_no").orderBy("place")
+        blocks = saved(
+            fitting.groupBy("source_no", "block", "place").agg(F.sum("size").alias("words"), F.first("need").alias("need"))
+            .withColumn("before", F.sum("words").over(in_turn) - F.col("words")).where("before <= need")
+            .select("source_no", "block", "place", (F.col("need") - F.col("before")).alias("need"), (F.col("before") + F.col("words") <= F.col("need")).alias("whole")),
+            "mix-open-blocks",
+        )
+        if blocks.isEmpty():
+            return chosen
+        of_block = fitting.drop("need", "place").join(F.broadcast(blocks), ["source_no", "block"])
+        filled = saved(
+            of_block.where("not whole").withColumn("order", F.xxhash64(F.lit(seed), "block", "doc_id"))
+            .withColumn("doc_id", F.col("doc_id").cast("string"))  # exact next to NULL ids in pandas
+            .groupBy("source_no").applyInPandas(_fill, "doc_id string, source_no int, block long, size long")
+            .withColumn("doc_id", F.col("doc_id").cast("long")),
+            "mix-partly-taken",
+        )
+        chosen = chosen.unionByName(of_block.where("whole").select(*columns)).unionByName(filled)
+        used = filled.groupBy("source_no").agg(F.sum("size").alias("used"))
+        left = blocks.where("not whole").join(used, "source_no").select("source_no", F.col("place").alias("passed"), (F.col("need") - F.col("used")).alias("need"))
+        needs = saved(left, "mix-needs")
 
 
 def mix(
@@ -87,8 +124,8 @@ def mix(
     ``documents`` has ``doc_id``, ``source`` and ``size``; further columns are carried along.  Documents
     are hashed into blocks of about ``block_size`` within their source.  A source that needs r times its
     size gives all blocks floor(r) times, then blocks in random order until the next would exceed the
-    target, and from that one the documents that still fit: it ends short of its target by less than its
-    smallest document left out.  :func:`split_quotas` deals the blocks out to shards.
+    target, and from that one and those after it the documents that still fit: it ends short of its target
+    by less than its smallest document left out.  :func:`split_quotas` deals the blocks out to shards.
 
     Returns the mix (the input's columns, ``copy`` from 1 and ``shard``) and the table of
     :func:`source_targets`.  Documents of size 0 or NULL add nothing and are left out; rows with the
@@ -116,27 +153,30 @@ def mix(
         .withColumn("passes", F.floor(F.col("target") / F.col("source_size")))
         .withColumn("whole", F.col("before") + F.col("words") <= rest)
         .select("source_no", "block", (F.col("passes") + F.col("whole").cast("long")).alias("copies"),
-                F.when(~F.col("whole") & (F.col("before") < rest), rest - F.col("before")).alias("need")),
+                F.row_number().over(shuffled).alias("place"),
+                F.when(~F.col("whole"), rest - F.col("before")).alias("need")),
         "mix-blocks",
     )
+    # Whole blocks are those before the first that exceeds the target; its need is what they leave.
+    needs = saved(blocks.where("need > 0").groupBy("source_no").agg(F.max("need").alias("need")), "mix-needs")
+    sizes = saved(
+        placed.join(blocks.where("need is not null").select("source_no", "block", "place"), ["source_no", "block"])
+        .join(F.broadcast(needs.select("source_no")), "source_no")
+        .groupBy("source_no", "block", "place", "doc_id").agg(F.sum("size").cast("long").alias("size")),
+        "mix-sizes",
+    )
+    filled = saved(_top_up(sizes, needs, seed), "mix-filled")
     draws = (
-        blocks.withColumn("all_copies", F.col("copies") + F.col("need").isNotNull().cast("long")).where("all_copies > 0")
+        blocks.join(filled.select("source_no", "block", F.lit(1).alias("part")).distinct(), ["source_no", "block"], "left")
+        .withColumn("all_copies", F.col("copies") + F.coalesce("part", F.lit(0))).where("all_copies > 0")
         .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "all_copies")))
         .select("source_no", "block", "copy", (F.col("copy") > F.col("copies")).alias("partly"))
     )
     dealt = saved(_deal(draws, blocks_per_shard, seed), "mix-draws")
-
-    some = placed.join(blocks.where("need is not null").select("source_no", "block", "need"), ["source_no", "block"])
-    filled = saved(
-        some.groupBy("source_no", "block", "doc_id").agg(F.sum("size").alias("size"), F.first("need").alias("need"))
-        .withColumn("order", random("block", "doc_id"))
-        .withColumn("doc_id", F.col("doc_id").cast("string"))  # exact next to NULL ids in pandas
-        .groupBy("source_no").applyInPandas(_fill, "doc_id string, source_no int, block long"),
-        "mix-partly-taken",
-    ).select(F.col("doc_id").cast("long").alias("_id"), F.lit(True).alias("_fits"))
+    filled = filled.select(F.col("doc_id").alias("_id"), F.col("source_no").alias("_of"), F.lit(True).alias("_fits"))
     mixed = (
         placed.join(dealt, ["source_no", "block"])
-        .join(filled, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+        .join(filled, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("source_no") == F.col("_of")), "left")
         .where("not partly or _fits")
         .select(*documents.columns, "copy", "shard")
     )
