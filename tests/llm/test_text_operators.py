@@ -194,6 +194,15 @@ def test_language_is_told_on_held_out_texts(spark):
     assert {r.lang_pred for r in language.predict(asked, none).collect()} == {"und"}
 
 
+def test_copies_of_a_text_count_once_in_fitting(spark):
+    texts = [(prose(i, 40), "aa") for i in range(5)] + [(prose(i, 40).upper(), "bb") for i in range(5)]
+    once = language.fit(spark.createDataFrame(texts, "text string, lang string"), documents_per_language=10)
+    copied = language.fit(spark.createDataFrame(texts + texts[:1] * 50 + texts[5:] * 20, "text string, lang string"), documents_per_language=10)
+    assert copied.languages == once.languages == ["aa", "bb"]
+    for text, _ in texts:  # runs across the ends of texts vary with their order
+        assert copied.code_lengths(text) == pytest.approx(once.code_lengths(text), rel=0.01)
+
+
 def test_context_costs_are_probabilities(spark):
     trees = language.fit(spark.createDataFrame([("abracadabra abracadabra", "xx")], "text string, lang string"), least_context=1)
     symbols = len(np.unique(trees.symbol_of))

@@ -59,14 +59,16 @@ def count_contexts(labelled: DataFrame) -> DataFrame:
 def fit(labelled: DataFrame, documents_per_language: int = 1000, least_context: int = 4) -> ContextTrees:
     """Fit the context trees on ``labelled`` (``text``, ``lang``).
 
-    About ``documents_per_language`` whole texts of each language are drawn by a hash of the text, which
-    bounds what is counted and sent to the driver.  Contexts seen fewer than ``least_context`` times in
+    About ``documents_per_language`` distinct texts of each language are drawn whole by a hash of the text,
+    each once however many copies it has, which bounds what is counted and sent to the driver.  Contexts seen fewer than ``least_context`` times in
     all languages together are left to shorter ones.  Rows without text or language are not used.
     """
     usable = labelled.where("lang is not null and text is not null and text <> ''")
-    rates = usable.groupBy("lang").agg((F.lit(float(documents_per_language)) / F.count(F.lit(1))).alias("rate"))
+    distinct = usable.select("lang", F.xxhash64("text").alias("hash")).distinct()
+    rates = distinct.groupBy("lang").agg((F.lit(float(documents_per_language)) / F.count(F.lit(1))).alias("rate"))
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("rate") * (1 << 20)
-    return build_trees(count_contexts(usable.join(F.broadcast(rates), "lang").where(drawn)).toPandas(), least_context)
+    sample = usable.select("lang", "text").join(F.broadcast(rates), "lang").where(drawn).select("lang", "text").distinct()
+    return build_trees(count_contexts(sample).toPandas(), least_context)
 
 
 def build_trees(counts: pd.DataFrame, least_context: int = 4) -> ContextTrees:
