@@ -345,3 +345,28 @@ def test_near_lines_of_documents_without_id(spark):
     first, near = "a line that is long enough", "a line that is long enougH"
     cleaned = line_dedup.unique_lines(spark.createDataFrame([(None, first), (2**60 + 1, near), (2**60 + 3, first + "\nnew")], "doc_id long, text string"))
     assert {(r.doc_id, r.text) for r in cleaned.collect()} == {(None, first), (2**60 + 1, ""), (2**60 + 3, "new")}
+
+
+def test_names_of_special_tokens_in_texts(spark):
+    """Made-up texts that name the end-of-text token: as the library encodes them by default, or as ordinary text."""
+    from tokenizers import Tokenizer
+
+    file = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    tokenizer = Tokenizer.from_file(file)
+    texts = ["a <|endoftext|> b", "<|endoftext|>", "a<|endoftext|>b c", "plain words"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for special_names in (True, False):
+        tokenizer.encode_special_tokens = not special_names
+        got = tokens.read_tokens(tokens.write_tokens(table, file, 2, special_names=special_names)).collect()
+        assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in got} == {
+            i: [*tokenizer.encode(text, add_special_tokens=False).ids, 2] for i, text in enumerate(texts)
+        }
+
+
+def test_verified_pieces_equal_encoding_then_decoding(spark, documents):
+    file = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    marked = documents.unionByName(documents.limit(1).withColumn("text", F.lit("a▁b")))
+    both = pieces.decode(pieces.encode(marked, file), file).select("ids", (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("restored"))
+    got = pieces.encode_and_verify(marked, file).select("ids", "restored")
+    assert Counter((tuple(r.ids), r.restored) for r in got.collect()) == Counter((tuple(r.ids), r.restored) for r in both.collect())
+    assert pieces.encode_and_verify(marked.limit(0), file).count() == 0

@@ -21,7 +21,28 @@ UNIGRAM, BPE = 1, 2
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 
 
-class PieceModel:
+class PieceTable:
+    """The pieces of a SentencePiece model file, which are all that decoding needs."""
+
+    def __init__(self, model_file: str):
+        from sentencepiece import sentencepiece_model_pb2
+
+        self.model = model = sentencepiece_model_pb2.ModelProto()
+        with open(model_file, "rb") as file:
+            model.ParseFromString(file.read())
+        self.prefix = SPACE if model.normalizer_spec.add_dummy_prefix else ""
+        self.byte_ids = [i for i, p in enumerate(model.pieces) if p.type == BYTE]
+        self.surface = [p.piece.replace(SPACE, " ").encode() if p.type in (NORMAL, USER_DEFINED) else b"" for p in model.pieces]
+        for value, i in enumerate(self.byte_ids):
+            self.surface[i] = bytes([value])
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of a sequence of ids."""
+        text = b"".join(map(self.surface.__getitem__, ids.tolist())).decode("utf-8", "replace")
+        return text[1:] if self.prefix and text.startswith(" ") else text
+
+
+class PieceModel(PieceTable):
     """A SentencePiece model file, unigram or BPE, with byte fallback for characters it doesn't know.
 
     The automaton reports every piece that ends at a position, by following its output links, and the
@@ -32,19 +53,11 @@ class PieceModel:
     """
 
     def __init__(self, model_file: str):
-        from sentencepiece import sentencepiece_model_pb2
-
-        model = sentencepiece_model_pb2.ModelProto()
-        with open(model_file, "rb") as file:
-            model.ParseFromString(file.read())
+        super().__init__(model_file)
+        model = self.model
         self.merges = model.trainer_spec.model_type == BPE
-        self.prefix = SPACE if model.normalizer_spec.add_dummy_prefix else ""
         self.unknown = next(i for i, p in enumerate(model.pieces) if p.type == 2)
-        self.byte_ids = [i for i, p in enumerate(model.pieces) if p.type == BYTE]
         self.scores = {p.piece: p.score for p in model.pieces if p.type in (NORMAL, USER_DEFINED)}
-        self.surface = [p.piece.replace(SPACE, " ").encode() if p.type in (NORMAL, USER_DEFINED) else b"" for p in model.pieces]
-        for value, i in enumerate(self.byte_ids):
-            self.surface[i] = bytes([value])
         self.automaton = ahocorasick.Automaton()
         for i, p in enumerate(model.pieces):
             if p.piece in self.scores and (not self.merges or self.merged(p.piece) == [p.piece]):
@@ -123,11 +136,6 @@ class PieceModel:
             ids = map(known.__getitem__, words)
         return np.frombuffer(b"".join(ids), np.int32)
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of a sequence of ids."""
-        text = b"".join(map(self.surface.__getitem__, ids.tolist())).decode("utf-8", "replace")
-        return text[1:] if self.prefix and text.startswith(" ") else text
-
 
 @cache
 def load(model_file: str) -> PieceModel:
@@ -135,19 +143,46 @@ def load(model_file: str) -> PieceModel:
     return PieceModel(model_file)
 
 
+@cache
+def load_table(model_file: str) -> PieceTable:
+    """One table per file and Python worker."""
+    return PieceTable(model_file)
+
+
+def _encoded(model: PieceModel, texts: pa.Array) -> pa.ListArray:
+    ids = [model.encode(text.as_py()) for text in texts]  # one text at a time leaves Arrow's memory
+    ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate(ids) if ids else np.zeros(0, np.int32))
+
+
 def encode(documents: DataFrame, model_file: str) -> DataFrame:
     """Add ``ids`` (array of int), the pieces of each whole ``text``; none for empty and NULL texts."""
 
     @F.arrow_udf("array<int>")
     def to_ids(texts: pa.Array) -> pa.Array:
-        model = load(model_file)
-        ids = [model.encode(text.as_py()) for text in texts]  # one text at a time leaves Arrow's memory
-        ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate(ids) if ids else np.zeros(0, np.int32))
+        return _encoded(load(model_file), texts)
 
     return documents.withColumn("ids", to_ids(F.coalesce("text", F.lit(""))))
 
 
+def encode_and_verify(documents: DataFrame, model_file: str) -> DataFrame:
+    """Add ``ids`` as :func:`encode` does, and ``restored``, whether decoding them gives the text back.
+
+    Both happen in one Python worker per task, which holds one model.
+    """
+
+    @F.arrow_udf("struct<ids: array<int>, restored: boolean>")
+    def to_ids(texts: pa.Array) -> pa.Array:
+        model = load(model_file)
+        ids = _encoded(model, texts)
+        values, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
+        restored = [model.decode(values[a:b]) == text.as_py() for a, b, text in zip(ends, ends[1:], texts)]
+        return pa.StructArray.from_arrays([ids, pa.array(restored, pa.bool_())], ["ids", "restored"])
+
+    encoded = documents.withColumn("_encoded", to_ids(F.coalesce("text", F.lit(""))))
+    return encoded.withColumns({"ids": F.col("_encoded.ids"), "restored": F.col("_encoded.restored")}).drop("_encoded")
+
+
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     """Add ``decoded``, the text of ``ids``; empty for no or NULL ids.
 
@@ -157,7 +192,7 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
 
     @F.pandas_udf("string")
     def to_text(ids: pd.Series) -> pd.Series:
-        model = load(model_file)
-        return pd.Series([model.decode(i) for i in ids], dtype=object)
+        table = load_table(model_file)
+        return pd.Series([table.decode(i) for i in ids], dtype=object)
 
     return encoded.withColumn("decoded", to_text(F.coalesce("ids", F.array().cast("array<int>"))))

@@ -50,16 +50,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as binary token files and list each one's place and checksum, read from the files."""
     tokenizer = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
-    manifest = tokens.write_tokens(read_table(spark, folder, "documents"), tokenizer, end_id=2)
+    manifest = tokens.write_tokens(read_table(spark, folder, "documents"), tokenizer, end_id=2, special_names=True)
     return tokens.read_tokens(manifest).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as SentencePiece ids, and whether decoding them gives the text back."""
     model = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
-    encoded = pieces.encode(read_table(spark, folder, "documents").select("doc_id", "text"), model)
-    restored = F.coalesce("text", F.lit("")) == F.col("decoded")
-    return pieces.decode(encoded, model).select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", restored.alias("restored"))
+    encoded = pieces.encode_and_verify(read_table(spark, folder, "documents").select("doc_id", "text"), model)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "restored")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from tillscope.llm.common import NO_ID, saved
 from tillscope.session import scratch_path
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 700_000
 
 
 def mounted(uri: str) -> str:
@@ -35,7 +36,8 @@ def mounted(uri: str) -> str:
     return uri.removeprefix("file://").removeprefix("file:")
 
 
-def word_encoder(tokenizer_file: str) -> tuple[Callable[[list[str]], list[bytes]], np.dtype]:
+@cache
+def word_encoder(tokenizer_file: str, special_names: bool) -> tuple[Callable[[list[str]], list[bytes]], np.dtype]:
     """A function from texts to their ids as bytes, equal to encoding each text whole, and the type of an id.
 
     The tokenizer never joins characters across a single space between two words, so words are encoded
@@ -46,7 +48,7 @@ def word_encoder(tokenizer_file: str) -> tuple[Callable[[list[str]], list[bytes]
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = not special_names
     id_type = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
     known: dict[str, bytes] = {}
 
@@ -64,7 +66,7 @@ def word_encoder(tokenizer_file: str) -> tuple[Callable[[list[str]], list[bytes]
         out = []
         for text, words, ids, opening in zip(texts, split, found, fresh([words[0] for words in split])):
             if None in ids:
-                ids = list(map(known.get, words[1:]))
+                ids = [known.get(w) if i is None else i for w, i in zip(words[1:], ids)]
             apart = None not in ids and not (ids and words[0][-1:].isspace())
             out.append(opening + b"".join(ids) if apart else fresh([text])[0])
         return out
@@ -72,11 +74,14 @@ def word_encoder(tokenizer_file: str) -> tuple[Callable[[list[str]], list[bytes]
     return encode, id_type
 
 
-def write_tokens(documents: DataFrame, tokenizer_file: str, end_id: int, folder: str | None = None) -> DataFrame:
+def write_tokens(
+    documents: DataFrame, tokenizer_file: str, end_id: int, folder: str | None = None, special_names: bool = False
+) -> DataFrame:
     """Encode every whole ``text`` and write the files in ascending ``doc_id`` order; returns the manifest.
 
-    NULL texts count as empty and hold only the end id.  NULL ids come first, as the least 64-bit integer in the index.  The manifest has one row
-    per shard: ``shard``, ``path`` (without ending), ``n_docs``, ``n_tokens`` and ``base``, the number of
+    NULL texts count as empty and hold only the end id.  NULL ids come first, as the least 64-bit integer in
+    the index.  A text that contains the name of a special token, such as the vocabulary's end of text, is ordinary text
+    unless ``special_names`` is set; a corpus from outside could otherwise end documents early.  The manifest has one row per shard: ``shard``, ``path`` (without ending), ``n_docs``, ``n_tokens`` and ``base``, the number of
     tokens in all shards before it.  A task writes under a name of its own, and the manifest lists the
     files of finished tasks only, so lost executors and repeated tasks do no harm.
     """
@@ -85,7 +90,7 @@ def write_tokens(documents: DataFrame, tokenizer_file: str, end_id: int, folder:
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.makedirs(folder, exist_ok=True)
         shard = TaskContext.get().partitionId()
-        path, (encode, id_type) = f"{folder}/{shard:06d}-{uuid.uuid4().hex[:8]}", word_encoder(tokenizer_file)
+        path, (encode, id_type) = f"{folder}/{shard:06d}-{uuid.uuid4().hex[:8]}", word_encoder(tokenizer_file, special_names)
         end, index, offset = np.array([end_id], id_type).tobytes(), [], 0
         with open(f"{path}.bin", "wb") as out:
             for batch in batches:
