@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from tillscope.llm.common import NO_ID, saved
 from tillscope.session import scratch_path
 
-CACHED_WORDS = 700_000
+CACHED_WORDS = 1_500_000
+MARKS = ".,;:!?"
 
 
 def mounted(uri: str) -> str:
@@ -51,6 +52,7 @@ def word_encoder(tokenizer_file: str, special_names: bool) -> tuple[Callable[[li
     tokenizer.encode_special_tokens = not special_names
     id_type = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
     known: dict[str, bytes] = {}
+    marks: dict[str, bytes] = {}
 
     def fresh(texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, id_type).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -61,8 +63,13 @@ def word_encoder(tokenizer_file: str, special_names: bool) -> tuple[Callable[[li
         split = [text.split(" ") for text in texts]
         found = [list(map(known.get, words[1:])) for words in split]
         new = {w for words, ids in zip(split, found) if None in ids for w, i in zip(words[1:], ids) if i is None}
-        if new := sorted(w for w in new if w and not w[0].isspace() and not w[-1].isspace()):
-            known.update(zip(new, fresh([" " + w for w in new])))
+        new = {w: w.rstrip(MARKS) for w in new if w and not w[0].isspace() and not w[-1].isspace()}
+        new = {w: bare if bare[-1:].isalpha() else w for w, bare in new.items()}
+        if bare := sorted(w for w in set(new.values()) if w not in known):
+            known.update(zip(bare, fresh([" " + w for w in bare])))
+        if unseen := {w[len(bare) :] for w, bare in new.items()} - marks.keys():
+            marks.update(zip(unseen, fresh(list(unseen))))
+        known.update({w: known[bare] + marks[w[len(bare) :]] for w, bare in new.items() if w != bare})
         out = []
         for text, words, ids, opening in zip(texts, split, found, fresh([words[0] for words in split])):
             if None in ids:
