@@ -130,7 +130,7 @@ def hard_negatives(
     ).select("anchor", *(F.col(f"pairs.{c}").alias(f"pair_{c}") for c in ("anchor_id", "positive_id", "score")))
     near = place(groups.join(by_group, "anchor")).mapInPandas(
         _negatives(n_negatives, least_percent, most_percent),
-        "anchor_id long, positive_id long, negative_id long, positive_score long, negative_score long",
+        "anchor_id long, positive_id long, positive_score long, negative_id long, negative_score long",
     )
     ranked = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("negative_score"), "negative_id")
     return near.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= n_negatives).select(
@@ -143,6 +143,10 @@ def _unpacked(pair: pd.Series, prefix: str) -> tuple[np.ndarray, np.ndarray, np.
     return ids, labels, np.asarray(pair[f"{prefix}_vectors"], np.float64).reshape(len(ids), -1)
 
 
+def _table(found: list[tuple[np.ndarray, ...]], columns: list[str]) -> pd.DataFrame:
+    return pd.DataFrame({c: np.concatenate(values).astype(np.int64) for c, values in zip(columns, zip(*found))}, columns=columns)
+
+
 def _positives(count: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """Each anchor's best rows of its own label within a block."""
 
@@ -155,9 +159,11 @@ def _positives(count: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Dat
                 sure = low[same]
                 return same & (high >= np.partition(sure, len(sure) - count)[len(sure) - count]) if len(sure) > count else same
 
+            found = []
             for i, chosen, scores in search(anchors, rows, wanted):
                 top = best(scores, ids[chosen], count)
-                yield pd.DataFrame({"anchor_id": anchor_ids[i], "positive_id": ids[chosen[top]], "score": scores[top].astype(np.int64)})
+                found.append((np.full(len(top), anchor_ids[i]), ids[chosen[top]], scores[top]))
+            yield _table(found, ["anchor_id", "positive_id", "score"])
 
     return find
 
@@ -179,14 +185,14 @@ def _negatives(count: int, least: int, most: int) -> Callable[[Iterator[pd.DataF
                     return np.zeros(len(ids), bool)
                 return (labels != anchor_labels[i]) & (100 * high >= least * p.min()) & (100 * low <= most * p.max())
 
+            found = []
             for i, chosen, scores in search(anchors, rows, wanted):
                 for k in mine[i]:
                     score = positive_scores[k]
                     near = np.flatnonzero((100 * scores >= least * score) & (100 * scores <= most * score))
                     top = near[best(scores[near], ids[chosen[near]], count)]
-                    yield pd.DataFrame({
-                        "anchor_id": anchor_ids[i], "positive_id": positive_ids[k], "negative_id": ids[chosen[top]],
-                        "positive_score": score, "negative_score": scores[top].astype(np.int64),
-                    })
+                    same = (np.full(len(top), x) for x in (anchor_ids[i], positive_ids[k], score))
+                    found.append((*same, ids[chosen[top]], scores[top]))
+            yield _table(found, ["anchor_id", "positive_id", "positive_score", "negative_id", "negative_score"])
 
     return find
