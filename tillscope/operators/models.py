@@ -1,9 +1,8 @@
-"""Classifier training and scoring with Spark MLlib (logistic regression, random forest, boosted trees).
+"""Classifier training and scoring: MLlib's logistic regression and random forest, and our boosted trees.
 
 Features are assembled into one vector column at the MLlib edge; rows keep their key and label, so
 scores join back without any positional alignment.  Training inputs are persisted for the
-iterative fits and released afterwards; long boosting runs cut lineage through the shared
-checkpoint folder (``checkpointInterval``).
+iterative fits and released afterwards.
 """
 
 from __future__ import annotations
@@ -12,16 +11,23 @@ import hashlib
 from collections.abc import Callable
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillscope.operators.boosting import BoostedTrees, train_boosted_trees
 from tillscope.session import checkpoint_root, lasting_path, scratch_path
 from tillscope.sources import latest_version, write_table
 
+__all__ = [
+    "BoostedTrees", "feature_importance", "fitted_once", "importance_share", "score", "top_features",
+    "train_boosted_trees", "train_logistic", "train_random_forest",
+]
+
 FEATURES = "features"
+Model = PipelineModel | BoostedTrees
 
 
 def _fit(train: DataFrame, feature_cols: list[str], estimator) -> PipelineModel:
@@ -66,25 +72,9 @@ def train_random_forest(
     return _fit(train, feature_cols, rf)
 
 
-def train_boosted_trees(
-    train: DataFrame,
-    feature_cols: list[str],
-    label: str,
-    weight_col: str,
-    rounds: int = 300,
-    max_depth: int = 4,
-    step_size: float = 0.05,
-    seed: int = 42,
-) -> PipelineModel:
-    """Gradient-boosted trees (logistic loss) with weighted positives; lineage is checkpointed every 10 rounds."""
-    gbt = GBTClassifier(
-        featuresCol=FEATURES, labelCol=label, weightCol=weight_col, maxIter=rounds, maxDepth=max_depth,
-        stepSize=step_size, seed=seed, checkpointInterval=10,
-    )
-    return _fit(train, feature_cols, gbt)
-
-
-def fitted_once(spark: SparkSession, name: str, depends_on: tuple, fit: Callable[[], PipelineModel]) -> PipelineModel:
+def fitted_once(
+    spark: SparkSession, name: str, depends_on: tuple, fit: Callable[[], Model], kind: type[Model] = PipelineModel
+) -> Model:
     """The model that ``fit`` trains, saved in the shared checkpoint folder and loaded from there ever after.
 
     ``depends_on`` holds all that the model follows from: the table's version and the settings.  Later jobs
@@ -98,22 +88,25 @@ def fitted_once(spark: SparkSession, name: str, depends_on: tuple, fit: Callable
         path = scratch_path(spark, name)
         fit().save(path)
         version = write_table(spark.createDataFrame([(path,)], "path string"), record)
-    return PipelineModel.load(spark.read.parquet(version).first()["path"])
+    return kind.load(spark.read.parquet(version).first()["path"])
 
 
-def score(model: PipelineModel, df: DataFrame, threshold: float = 0.5, score_col: str = "score") -> DataFrame:
+def score(model: Model, df: DataFrame, threshold: float = 0.5, score_col: str = "score") -> DataFrame:
     """Positive-class probability ``score`` and ``predicted`` = 1 when score >= threshold (inclusive)."""
-    scored = model.transform(df)
-    prob = vector_to_array(F.col("probability"))[1]
+    if isinstance(model, BoostedTrees):
+        scored, prob = df, model.probability()
+    else:
+        scored, prob = model.transform(df), vector_to_array(F.col("probability"))[1]
     keep = [f"`{c}`" for c in df.columns]
     return scored.select(*keep, prob.alias(score_col)).withColumn(
         "predicted", F.when(F.col(score_col) >= F.lit(threshold), 1).otherwise(0).cast("int")
     )
 
 
-def feature_importance(spark: SparkSession, model: PipelineModel, feature_cols: list[str]) -> DataFrame:
+def feature_importance(spark: SparkSession, model: Model, feature_cols: list[str]) -> DataFrame:
     """All features with their importance (non-negative, summing to 1), from the fitted tree model."""
-    values = model.stages[-1].featureImportances.toArray().tolist()
+    own = isinstance(model, BoostedTrees)
+    values = model.importance if own else model.stages[-1].featureImportances.toArray().tolist()
     return spark.createDataFrame(list(zip(feature_cols, [float(v) for v in values])), "feature string, importance double")
 
 

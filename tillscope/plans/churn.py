@@ -11,7 +11,6 @@ from __future__ import annotations
 import logging
 from functools import lru_cache
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,19 +147,19 @@ def _encoded(spark: SparkSession, folder: str, stamp: tuple) -> tuple[DataFrame,
     return cut_lineage(split), numeric + flags
 
 
-def churn_model(spark: SparkSession, folder: str) -> PipelineModel:
+def churn_model(spark: SparkSession, folder: str) -> mdl.BoostedTrees:
     """The boosted-tree churn model, trained once per table version and saved for later scoring."""
 
-    def fit() -> PipelineModel:
+    def fit() -> mdl.BoostedTrees:
         data, feats = encoded_subscribers(spark, folder)
         weights = fe.class_weights(data, "label").select(
             "label", F.when(F.col("label") == 1, F.col("pos_weight_ratio")).otherwise(F.lit(1.0)).alias("weight")
         )
         train = fe.with_weights(data.filter(F.col("split") == "train"), weights, "label")
-        return mdl.train_boosted_trees(train, feats, "label", "weight", ROUNDS, DEPTH, STEP, SEED)
+        return mdl.train_boosted_trees(train, feats, "label", "weight", ROUNDS, DEPTH, STEP)
 
     stamp = table_stamp(spark, folder, "subscribers")[1:]
-    return mdl.fitted_once(spark, "churn-boosted-trees", (stamp, ROUNDS, DEPTH, STEP, SEED), fit)
+    return mdl.fitted_once(spark, "churn-second-order-trees", (stamp, ROUNDS, DEPTH, STEP, SEED), fit, mdl.BoostedTrees)
 
 
 def churn_test_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -245,7 +244,7 @@ def churn_targeting_job(spark: SparkSession, folder: str) -> DataFrame:
     model = churn_model(spark, folder)
     current = subscribers(spark, folder).filter(~F.coalesce(churned(), F.lit(False)))
     current = current.withColumns({"TotalCharges": q.parsed_number("TotalCharges"), "_contract": F.col("Contract")})
-    flags = model.stages[0].getInputCols()
+    flags = model.features
     levels = {c: [flag[len(c) + 1 :] for flag in flags if flag.startswith(f"{c}_")] for c in TEXT_FEATURES}
     encoded, _ = fe.one_hot_encode(current.filter(F.col("TotalCharges").isNotNull()), TEXT_FEATURES, levels, drop_first=False)
     columns = [KEY, F.col("_contract").alias("Contract"), "MonthlyCharges"]
