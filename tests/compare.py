@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = [
-    "transactions", "chargebacks", "fraud_alerts", "card_transactions", "invoice_lines", "web_sessions",
+    "transactions", "chargebacks", "fraud_alerts", "card_transactions", "card_history", "invoice_lines", "web_sessions",
     "shop_orders", "buyers", "order_items", "order_reviews", "ab_assignments", "subscribers",
 ]
 

@@ -117,7 +117,7 @@ def confusion_counts(scored: DataFrame, threshold: float = 0.5, label: str = "la
     )
 
 
-def roc_auc(scored: DataFrame, label: str = "label", score: str = "score", buckets: int = 64) -> DataFrame:
+def roc_auc(scored: DataFrame, label: str = "label", score: str = "score", buckets: int | None = None) -> DataFrame:
     """Exact ROC-AUC (one row: positives, negatives, roc_auc); tied scores get half credit.
 
     AUC = sum over distinct scores of pos * (negatives below + negatives tied / 2) / (P * N), NULL if
@@ -141,7 +141,7 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "score", bucke
     )
 
 
-def roc_auc_approx(scored: DataFrame, label: str = "label", score: str = "score", points: int = 2000, accuracy: int = 200_000) -> DataFrame:
+def roc_auc_approx(scored: DataFrame, label: str = "label", score: str = "score", points: int = 2000, accuracy: int = 20_000) -> DataFrame:
     """ROC-AUC from two fixed-size quantile sketches (one per class), within about 2/points + 2/accuracy.
 
     Each class's scores are summarised by ``points`` quantiles; the AUC is the mean, over positive

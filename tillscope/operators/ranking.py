@@ -1,10 +1,9 @@
 """Exact order statistics without a single-partition sort.
 
-``cumulative_counts`` gives each distinct value the total count of all smaller values.  Values are
-cut into contiguous ranges at approximate quantile edges (a bounded list, ``buckets`` long); the
-running sum is a window partitioned by range, so the sort is spread over ``buckets`` tasks, and a
-small per-range table of offsets (one row per range) is broadcast back.  Exact AUC and exact
-quantiles are built on it.
+``cumulative_counts`` gives each distinct value the total count of all smaller values.  Distinct values
+are dealt out to contiguous ranges, as many as keep each within ``RANGE_ROWS`` values; the running sum
+is a window partitioned by range, so no task sorts more than that, and a small per-range table of
+offsets (one row per range) is joined back.  Exact AUC and exact quantiles are built on it.
 """
 
 from __future__ import annotations
@@ -12,6 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillscope.session import cut_lineage
+
+RANGE_ROWS = 1_000_000
+
 
 def scalars(one_row: DataFrame) -> dict[str, F.Column]:
     """The values of a one-row DataFrame (an aggregate) as typed literal columns.
@@ -33,42 +36,24 @@ def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.withColumns(scalars(one_row))
 
 
-def range_edges(df: DataFrame, col: str, buckets: int) -> list:
-    """``buckets - 1`` approximate quantile edges of ``col`` (a bounded list; may repeat values)."""
-    if buckets <= 1:
-        return []
-    probs = [i / buckets for i in range(1, buckets)]
-    row = df.agg(F.percentile_approx(col, probs, max(10_000, 20 * buckets)).alias("e")).first()
-    return [e for e in (row["e"] or []) if e is not None]
-
-
-def range_bucket(col: str, edges: list) -> F.Column:
-    """Index of the value's range: the number of edges strictly below it (monotone in the value)."""
-    if not edges:
-        return F.lit(0)
-    return F.size(F.filter(F.array(*[F.lit(e) for e in edges]), lambda e: e < F.col(col)))
-
-
 def cumulative_counts(
-    counts: DataFrame, order_col: str, sum_cols: list[str], buckets: int = 64, group_cols: list[str] | None = None
+    counts: DataFrame, order_col: str, sum_cols: list[str], buckets: int | None = None, group_cols: list[str] | None = None
 ) -> DataFrame:
     """For one row per distinct ``order_col`` (per group): add ``<c>_before`` (sum of ``c`` over smaller
     values of the same group) and ``<c>_total`` (the group's total of ``c``) for every ``c`` in ``sum_cols``.
 
-    ``group_cols`` run several independent orderings in one pass (e.g. one per column of a table); the
-    groups must be few, since their range edges are broadcast as a table with one row per group.
+    ``group_cols`` run several independent orderings in one pass (e.g. one per column of a table).  The number
+    of ranges, ``buckets``, follows from the number of distinct values unless given.
     """
     groups = list(group_cols or [])
-    if groups:
-        probs = [i / buckets for i in range(1, buckets)]
-        edges = counts.groupBy(*groups).agg(
-            F.percentile_approx(order_col, probs, max(10_000, 20 * buckets)).alias("__edges")
-        )
-        b = counts.join(F.broadcast(edges), groups).withColumn(
-            "__b", F.size(F.filter("__edges", lambda e: e < F.col(order_col)))
-        ).drop("__edges")
+    if buckets is None:
+        counts = cut_lineage(counts)
+        buckets = -(-counts.count() // RANGE_ROWS)
+    if buckets > 1:
+        # Stored, because what a range holds must not change between the jobs that read it.
+        b = cut_lineage(counts.repartitionByRange(buckets, *groups, order_col).withColumn("__b", F.spark_partition_id()))
     else:
-        b = counts.withColumn("__b", range_bucket(order_col, range_edges(counts, order_col, buckets)))
+        b = counts.withColumn("__b", F.lit(0))
     within = Window.partitionBy(*groups, "__b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     b = b.select("*", *[F.coalesce(F.sum(c).over(within), F.lit(0)).alias(f"__{c}_in") for c in sum_cols])
     per_bucket = b.groupBy(*groups, "__b").agg(*[F.sum(c).alias(f"__{c}_t") for c in sum_cols])
@@ -80,7 +65,7 @@ def cumulative_counts(
         *[F.coalesce(F.sum(f"__{c}_t").over(lower), F.lit(0)).alias(f"__{c}_off") for c in sum_cols],
         *[F.sum(f"__{c}_t").over(everything).alias(f"{c}_total") for c in sum_cols],
     )
-    joined = b.join(F.broadcast(offsets), [*groups, "__b"])
+    joined = b.join(offsets, [*groups, "__b"])
     return joined.select(
         *counts.columns,
         *[(F.col(f"__{c}_in") + F.col(f"__{c}_off")).alias(f"{c}_before") for c in sum_cols],
@@ -89,7 +74,7 @@ def cumulative_counts(
 
 
 def exact_quantiles(
-    df: DataFrame, col: str, probs: list[float], buckets: int = 64, group_cols: list[str] | None = None
+    df: DataFrame, col: str, probs: list[float], buckets: int | None = None, group_cols: list[str] | None = None
 ) -> DataFrame:
     """``q0..q{len(probs)-1}``: exact quantiles of non-NULL ``col`` with linear interpolation between
     order statistics (position p * (n - 1), 0-based), like NumPy's default.  One row, or one row per

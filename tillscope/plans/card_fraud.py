@@ -18,6 +18,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillscope.operators import drift
 from tillscope.operators import evaluation as ev
 from tillscope.operators import features as fe
 from tillscope.operators import models as mdl
@@ -246,3 +247,22 @@ SELECT g.Class, g.bin, g.lo + (g.bin - 1) * g.w AS bin_start, g.lo + g.bin * g.w
        COALESCE(c.cnt, 0) AS count, COALESCE(c.cnt, 0) / (g.class_rows * g.w) AS density
 FROM g LEFT JOIN c ON c.Class = g.Class AND c.bin = g.bin
 """
+
+
+def fraud_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feature of the card feed has moved from the history that the fraud model learned from."""
+    return drift.feature_drift(read_table(spark, folder, "card_history"), read_table(spark, folder, "card_transactions"), CARD_FEATURES)
+
+
+FRAUD_FEATURE_DRIFT_SQL = """
+WITH h AS (SELECT DISTINCT * FROM card_history), f AS (SELECT DISTINCT * FROM card_transactions),
+v AS (""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, \"{c}\"::DOUBLE AS x, 1 AS h, 0 AS f FROM h UNION ALL SELECT '{c}', \"{c}\"::DOUBLE, 0, 1 FROM f" for c in CARD_FEATURES
+) + """),
+g AS (SELECT feature, x, sum(h) AS h, sum(f) AS f FROM v GROUP BY 1, 2),
+s AS (SELECT *, sum(h) OVER w / sum(h) OVER (PARTITION BY feature) - sum(f) OVER w / sum(f) OVER (PARTITION BY feature) AS d
+      FROM g WINDOW w AS (PARTITION BY feature ORDER BY x))
+SELECT feature, m.history_median, m.feed_median, max(abs(d))::DOUBLE AS ks_distance
+FROM s JOIN (SELECT feature, median(x) FILTER (WHERE h = 1) AS history_median, median(x) FILTER (WHERE f = 1) AS feed_median FROM v GROUP BY 1) m USING (feature)
+GROUP BY ALL
+"""

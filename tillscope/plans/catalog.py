@@ -119,4 +119,13 @@ def reports() -> dict[str, Report]:
         "segmentation_job": segmentation.segmentation_job,
         "rfm_segment_migration": segmentation.rfm_segment_migration,
         "product_affinity": segmentation.product_affinity,
+        "chargeback_matching_stream": streams.chargeback_matching_stream,
+        "account_fraud_shift_stream": streams.account_fraud_shift_stream,
+        "transaction_profiles_job": streams.transaction_profiles_job,
+        "fraud_feature_drift": card_fraud.fraud_feature_drift,
+        "experiment_daily_monitor": commerce.experiment_daily_monitor_report,
+        "order_channel_attribution": commerce.channel_attribution_report,
+        "review_complaint_words": commerce.review_complaint_words_report,
+        "customer_lifetime_curve": segmentation.customer_lifetime_curve,
+        "customer_purchase_forecast_job": segmentation.customer_purchase_forecast_job,
     }

@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.operators import commerce, experiments, shop_quality
+from tillscope.operators import attribution, commerce, experiments, reviews, shop_quality
 from tillscope.operators import order_master as om
 from tillscope.plans.sqltext import div, money, pct, rhe, rhu
 from tillscope.session import scratch_path
@@ -619,3 +619,58 @@ f AS (
   UNION ALL SELECT 'untidy_city', 'buyers', count(*), count(*) FILTER (lower(trim(customer_city)) <> customer_city) FROM buyers)
 SELECT * FROM f
 """
+
+
+def experiment_daily_monitor_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every experiment's result so far on each day, with a test that may be read daily."""
+    return experiments.daily_monitor(read_table(spark, folder, "ab_assignments"), read_table(spark, folder, "shop_orders"))
+
+
+EXPERIMENT_DAILY_MONITOR_SQL = """
+WITH a AS (SELECT DISTINCT ON (test_name, user_id) test_name, user_id, test_variant, assigned_at FROM ab_assignments
+           WHERE test_variant IN ('A', 'B') ORDER BY test_name, user_id, assigned_at, test_variant),
+u AS (SELECT test_name, test_variant = 'B' AS b, CAST(assigned_at + INTERVAL 14 DAY AS DATE) AS look_date,
+             EXISTS (SELECT 1 FROM shop_orders o WHERE o.customer_id = a.user_id AND o.order_status = 'delivered'
+                     AND o.order_purchase_timestamp BETWEEN assigned_at AND assigned_at + INTERVAL 14 DAY) AS c FROM a),
+d AS (SELECT test_name, look_date, count(*)::DOUBLE AS n, count(*) FILTER (WHERE b)::DOUBLE AS b, count(*) FILTER (WHERE c)::DOUBLE AS c,
+             count(*) FILTER (WHERE b AND c)::DOUBLE AS k FROM u GROUP BY 1, 2),
+s AS (SELECT *, sum(k - c * b / n) OVER w AS s, sum(CASE WHEN n > 1 THEN (n - b) * b * c * (n - c) / (n * n * (n - 1)) ELSE 0 END) OVER w AS v,
+             CAST(sum(n - b) OVER w AS BIGINT) AS users_a, CAST(sum(b) OVER w AS BIGINT) AS users_b,
+             CAST(sum(c - k) OVER w AS BIGINT) AS converted_a, CAST(sum(k) OVER w AS BIGINT) AS converted_b
+      FROM d WINDOW w AS (PARTITION BY test_name ORDER BY look_date)),
+e AS (SELECT *, s * s / (2 * (v + 10)) - ln(1 + v / 10) / 2 AS e FROM s)
+SELECT test_name, look_date, users_a, users_b, converted_a, converted_b, round(e, 6) AS evidence,
+       max(e) OVER (PARTITION BY test_name ORDER BY look_date) >= ln(20) AS significant
+FROM e
+"""
+
+
+def channel_attribution_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Web orders and their value, shared among all channels that brought the user in the 30 days before."""
+    return attribution.channel_attribution(read_table(spark, folder, "web_sessions"))
+
+
+CHANNEL_ATTRIBUTION_SQL = """
+WITH s AS (SELECT DISTINCT ON (session_id) * FROM web_sessions),
+o AS (SELECT session_id AS o_id, user_id, session_date AS o_date, coalesce(cart_value, 0) AS value FROM s WHERE order_placed = 1),
+t AS (SELECT o.*, s.acquisition_channel, s.session_id = o_id AS own, count(*) OVER (PARTITION BY o_id) AS touches
+      FROM o JOIN s ON s.user_id = o.user_id AND s.session_date BETWEEN o_date - INTERVAL 30 DAY AND o_date)
+SELECT acquisition_channel, count(*) FILTER (WHERE own) AS direct_orders, coalesce(sum(value) FILTER (WHERE own), 0) AS direct_value,
+       count(DISTINCT o_id) AS touched_orders, sum(1.0::DOUBLE / touches) AS shared_orders, sum(value / touches) AS shared_value
+FROM t GROUP BY 1
+"""
+
+
+def review_complaint_words_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of shop reviews with how much more often they stand in those with a low score."""
+    return reviews.complaint_words(read_table(spark, folder, "order_reviews"))
+
+
+REVIEW_COMPLAINT_WORDS_SQL = r"""
+WITH r AS (SELECT review_score <= 2 AS low, list_distinct(regexp_extract_all(nfc_normalize(lower(review_comment_message)), '[\p{L}\p{M}]+')) AS words
+           FROM order_reviews WHERE review_comment_message IS NOT NULL),
+w AS (SELECT low, unnest(words) AS word FROM r), n AS (SELECT count(*)::DOUBLE AS n, count(*) FILTER (WHERE low)::DOUBLE AS l FROM r)
+SELECT word, count(*) AS reviews, count(*) FILTER (WHERE low) AS low_reviews,
+       (count(*) FILTER (WHERE low) / nullif(any_value(l), 0)) / (count(*) / any_value(n)) AS lift
+FROM w, n GROUP BY word
+"""

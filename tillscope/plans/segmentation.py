@@ -16,11 +16,12 @@ from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.operators import baskets
+from tillscope.operators import baskets, lifetimes
 from tillscope.operators import segmentation as seg
 from tillscope.session import cut_lineage, scratch_path
 from tillscope.functions import as_timestamp, ntz_literal
-from tillscope.sources import read_table, table_stamp, write_csv
+from tillscope.operators.ranking import scalars
+from tillscope.sources import read_table, table_stamp, write_csv, write_table
 
 log = logging.getLogger(__name__)
 
@@ -234,3 +235,33 @@ SELECT p.a AS stock_code_a, p.b AS stock_code_b, p.n AS baskets_together, sa.n A
        p.n / sa.n AS confidence_a_to_b, p.n / sb.n AS confidence_b_to_a, p.n * total / (sa.n * sb.n) AS lift
 FROM p JOIN s sa ON sa.stock_code = p.a JOIN s sb ON sb.stock_code = p.b, n WHERE 100 * p.n >= total
 """
+
+
+def customer_lifetime_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """How long the customers of each monthly cohort keep buying."""
+    return lifetimes.lifetime_curve(invoice_lines_clean(spark, folder))
+
+
+def customer_purchase_forecast_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write each customer's expected purchases in the next 90 days; return a forecast of the last 90 days known
+    next to what was bought then."""
+    bought = cut_lineage(lifetimes.purchases(invoice_lines_clean(spark, folder)))
+    latest = scalars(bought.agg(F.max("bought_at").alias("latest")))["latest"]
+    write_table(lifetimes.purchase_forecast(bought, latest).drop("later"), out or scratch_path(spark, "purchase_forecast"))
+    proof = lifetimes.purchase_forecast(bought, latest - F.make_dt_interval(F.lit(90)))
+    return proof.withColumnRenamed("later", "actual_purchases")
+
+
+CUSTOMER_LIFETIME_CURVE_SQL = """
+WITH l AS (SELECT * FROM invoice_lines WHERE customer_id IS NOT NULL AND description IS NOT NULL AND quantity > 0 AND price > 0
+           AND NOT starts_with(invoice, 'C')),
+c AS (SELECT customer_id, min(invoice_date) AS first, max(invoice_date) AS last FROM l GROUP BY 1),
+e AS (SELECT CAST(date_trunc('month', first) AS DATE) AS cohort_month,
+             CAST(floor((epoch_us(last) - epoch_us(first)) / 86400000000.0) AS INTEGER) AS lifetime_days,
+             (SELECT max(invoice_date) FROM l) > last + INTERVAL 90 DAY AS stopped FROM c),
+g AS (SELECT cohort_month, lifetime_days, count(*) AS n, count(*) FILTER (WHERE stopped) AS stopped FROM e GROUP BY 1, 2),
+r AS (SELECT *, CAST(sum(n) OVER (PARTITION BY cohort_month ORDER BY lifetime_days DESC) AS BIGINT) AS at_risk FROM g)
+SELECT cohort_month, lifetime_days, at_risk, stopped,
+       100 * product(1 - stopped::DOUBLE / at_risk) OVER (PARTITION BY cohort_month ORDER BY lifetime_days) AS still_buying_pct
+FROM r WHERE stopped > 0
+"""

@@ -2,18 +2,14 @@
 
 Each job reads its feed with a declared schema, counts redelivered copies once, and keeps its progress
 in a checkpoint folder: restarting with the same folders resumes from the saved offsets and neither
-loses nor repeats rows.  Stored tables find copies among the stored rows of the same day; the running
-daily KPIs find them in event-time state, which is dropped after a set delay.  ``trigger(availableNow=True)`` drains
-what is available and stops, which makes the same code usable as a scheduled incremental job.
-
-Running daily KPIs are aggregated in complete mode; every micro-batch writes the
-full current table to a new version folder (``v=<batch id>-<suffix>``), nothing is ever deleted, a
-replayed batch writes an identical copy, and readers take the newest finished version.
+loses nor repeats rows.  Copies are found among the stored rows of the same day, so a row counts however
+late it arrives.  ``trigger(availableNow=True)`` drains what is available and stops, which makes the same
+code usable as a scheduled incremental job.
 """
 
 from __future__ import annotations
 
-import uuid
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +17,8 @@ from pyspark.sql.types import StructType
 
 from tillscope.functions import pct
 from tillscope.operators.commerce import FUNNEL_FLAGS, funnel_rates
-from tillscope.sources.schemas import TRANSACTIONS, WEB_SESSIONS
-from tillscope.sources.sinks import latest_version
+from tillscope.sources.schemas import CHARGEBACKS, TRANSACTIONS, WEB_SESSIONS
+from tillscope.sources.sinks import write_table
 
 TRANSACTION_COLUMNS = [f.name for f in TRANSACTIONS.fields]
 
@@ -53,18 +49,6 @@ def _drain(query) -> None:
         raise query.exception()
 
 
-def deduplicated_transactions(stream: DataFrame, late_days: int = 7) -> DataFrame:
-    """Transactions with redelivered ``transaction_id`` copies removed across micro-batches.
-
-    Rows up to ``late_days`` behind the newest event time seen are still accepted; the event time
-    (the transaction time read in the session time zone) is part of the key - copies are identical -
-    so the state for a transaction is dropped after that delay.
-    """
-    timed = stream.withColumn("event_time", F.col("transaction_time").cast("timestamp"))
-    deduped = timed.withWatermark("event_time", f"{late_days} days").dropDuplicates(["transaction_id", "event_time"])
-    return deduped.drop("event_time")
-
-
 def _exists(spark: SparkSession, location: str) -> bool:
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
@@ -91,57 +75,74 @@ def _store_once(stream: DataFrame, table: str, checkpoint: str, key: str, day: s
     return stream.sparkSession.read.schema(schema).parquet(table)
 
 
-def ingest_transactions(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+def ingest_transactions(
+    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = 1, with_day: bool = False
+) -> DataFrame:
     """Store each transaction exactly once in a Parquet table partitioned by transaction date.
 
     A transaction is kept however late it arrives.  A restart with the same ``checkpoint`` goes on where
-    the last run stopped.  Returns the table as read back.
+    the last run stopped.  Returns the table as read back, ``with_day`` with the date that it is partitioned by.
     """
     stream = read_feed(spark, source, TRANSACTIONS, files_per_batch).withColumn("transaction_date", F.to_date("transaction_time"))
-    return _store_once(stream, table, checkpoint, "transaction_id", "transaction_date").select(*TRANSACTION_COLUMNS)
-
+    stored = _store_once(stream, table, checkpoint, "transaction_id", "transaction_date")
+    return stored if with_day else stored.select(*TRANSACTION_COLUMNS)
 
-def _versioned_sink(table: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("errorifexists").parquet(f"{table}/v={batch_id:012d}-{uuid.uuid4().hex[:8]}")
 
-    return write
+def run_daily_fraud_kpis(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+    """Keep each transaction of the feed once and write the daily KPIs over all of them; return these.
 
-
-def current_table(spark: SparkSession, table: str) -> DataFrame:
-    """The newest finished version of a running table (a replayed batch writes an identical copy)."""
-    return spark.read.parquet(latest_version(spark, table))
-
-
-def run_daily_fraud_kpis(spark: SparkSession, source: str, table: str, checkpoint: str, late_days: int = 7,
-                         files_per_batch: int = 1) -> DataFrame:
-    """Maintain per-day transaction, fraud and recovery counts from the feed; return the current KPIs.
-
-    Each transaction counts once despite redeliveries; rows up to ``late_days`` late land in their
-    day.  Equal to the batch report over the deduplicated table once the feed is drained.
+    Rows land in their day however late they arrive.  ``table`` gets the transactions and, next to them, a
+    version of the daily table per run.
     """
-    stream = deduplicated_transactions(read_feed(spark, source, TRANSACTIONS, files_per_batch), late_days)
+    stored = ingest_transactions(spark, source, f"{table}/transactions", checkpoint, files_per_batch)
     fraud = F.col("is_fraud") == 1
-    daily = stream.groupBy(F.to_date("transaction_time").alias("report_date")).agg(
+    counts = stored.groupBy(F.to_date("transaction_time").alias("report_date")).agg(
         F.count(F.lit(1)).alias("total_transactions"),
-        F.count(F.when(fraud, 1)).alias("fraud_cases"),
-        F.count(F.when(fraud & (F.col("is_recovered") == 1), 1)).alias("recovered_cases"),
-    )
-    query = (
-        daily.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_versioned_sink(table))
-        .trigger(availableNow=True)
-        .start()
+        F.count_if(fraud).alias("fraud_cases"),
+        F.count_if(fraud & (F.col("is_recovered") == 1)).alias("recovered_cases"),
     )
-    _drain(query)
-    counts = current_table(spark, table)
-    return counts.select(
+    daily = counts.select(
         "report_date", "total_transactions", "fraud_cases",
         pct("fraud_cases", "total_transactions").alias("fraud_rate_pct"),
         "recovered_cases",
         pct("recovered_cases", "fraud_cases").alias("recovery_rate_pct"),
     )
+    return spark.read.schema(daily.schema).parquet(write_table(daily, f"{table}/daily"))
+
+
+def match_chargebacks(
+    spark: SparkSession, transactions: str, chargebacks: str, table: str, checkpoint: str, waiting: dt.timedelta = dt.timedelta(0),
+    files_per_batch: int = 1,
+) -> DataFrame:
+    """Match chargebacks with their transactions as both feeds arrive; return all that can be given out now.
+
+    Each feed is read as a stream.  Chargebacks are stored with their time of arrival, and joining the two
+    streams stores a match as soon as both of its rows are there, whichever came first.  A chargeback without
+    a match is given out as 'unmatched' once it has waited for ``waiting``; if its transaction comes later,
+    the next run gives it out as 'matched'.
+
+    Either side of a match may come first by any time, so the join keeps all keys as state; for large feeds
+    let the session keep state in RocksDB.
+    """
+    def disputes() -> DataFrame:
+        return read_feed(spark, chargebacks, CHARGEBACKS, files_per_batch).withColumn("filed_date", F.to_date("filed_at"))
+
+    arrived = disputes().withColumn("arrived_at", F.current_timestamp())
+    stored = _store_once(arrived, f"{table}/chargebacks", f"{checkpoint}/chargebacks", "chargeback_id", "filed_date")
+    payments = read_feed(spark, transactions, TRANSACTIONS, files_per_batch).select(
+        "transaction_id", "account_id", F.col("amount").alias("transaction_amount"), "is_fraud", "transaction_time"
+    )
+    days = F.floor(F.timestamp_diff("MICROSECOND", F.col("transaction_time"), F.col("filed_at")) / F.lit(86_400_000_000))
+    pairs = disputes().join(payments, "transaction_id").select(
+        "chargeback_id", "filed_date", "account_id", "transaction_amount", "is_fraud", days.alias("days_to_filing")
+    )
+    matches = _store_once(pairs, f"{table}/matches", f"{checkpoint}/matches", "chargeback_id", "filed_date")
+    found = matches.drop("filed_date").withColumn("match_status", F.lit("matched"))
+    waited = F.col("arrived_at") <= F.current_timestamp() - F.make_dt_interval(secs=F.lit(waiting.total_seconds()))
+    return stored.join(found, "chargeback_id", "left").where(F.col("match_status").isNotNull() | waited).select(
+        "chargeback_id", "transaction_id", "filed_at", "chargeback_amount", F.coalesce("match_status", F.lit("unmatched")).alias("match_status"),
+        "account_id", "transaction_amount", "is_fraud", "days_to_filing",
+    )
 
 
 def run_conversion_funnel(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
