@@ -80,6 +80,15 @@ def test_quality_limits_follow_the_group(spark):
     assert len(kept & set(range(1000, 1200))) > 180
 
 
+def test_one_text_passes_where_such_texts_are_common_only(spark):
+    """Two groups whose words differ in length: each rejects what is usual in the other."""
+    short, long = (lambda i, size=size: " ".join(w[:size].ljust(size, "x") + "y" * (k % 2) for k, w in enumerate(prose(i, 80).split())) for size in (4, 9))
+    rows = [(i, short(i), "en", "chat") for i in range(150)] + [(1000 + i, long(i), "en", "law") for i in range(150)]
+    rows += [(2000, short(500), "en", "law"), (2001, long(500), "en", "chat")]
+    kept = {r.doc_id for r in quality.passing(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert kept == {r[0] for r in rows if r[0] < 2000}
+
+
 def test_unique_lines_match_a_plain_version(spark):
     line = "the quick brown fox jumps over it"
     texts = ["\n".join([line, "short", "", line]), line + "!", "shorx\n" + line[:5] + line[6:], None, "", "  \n" + line.replace("q", "Q") + "\nnew words stand here alone",
@@ -176,10 +185,24 @@ def test_mix_passes_over_documents_larger_than_the_need(spark):
     assert mixed.count() == mixed.select("doc_id").distinct().count()
 
 
-def test_quotas_are_exact_and_even():
+@pytest.mark.parametrize("top_branches", [1, 4, 1024])
+def test_quotas_are_exact_and_even_wherever_they_are_split(spark, monkeypatch, top_branches):
+    monkeypatch.setattr(mixing, "TOP_BRANCHES", top_branches)
     quotas = np.array([500, 3, 0, 97])
-    dealt = mixing.split_quotas(quotas, 7, seed=1)
+    dealt = np.zeros((7, 4), int)
+    for r in mixing.split_quotas(spark, quotas, 7, seed=1).collect():
+        dealt[r.shard, r.place] += r.quota
     assert (dealt.sum(axis=0) == quotas).all() and np.ptp(dealt.sum(axis=1)) <= 1 and (dealt >= 0).all()
+    total = int(quotas.sum())
+    assert [b.blocks.tolist() for b in mixing.split(mixing.Branch(0, 7, quotas), 7, total, 1)] == dealt.tolist()
+
+
+def test_mix_carries_columns_of_any_name(spark):
+    names = ["doc_id", "source", "size", "block", "source_no", "target", "copy", "partly"]
+    table = spark.createDataFrame([(i, "s", 10, *["mine"] * 5) for i in range(20)], names)
+    mixed = mixing.mix(table, block_size=50)[0]
+    assert mixed.columns == [n for n in names if n != "copy"] + ["copy", "shard"]
+    assert {tuple(r) for r in mixed.select("block", "source_no", "target", "partly").collect()} == {("mine",) * 4}
 
 
 def test_language_is_told_on_held_out_texts(spark):

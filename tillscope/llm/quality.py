@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,26 @@ from tillscope.llm.common import BLANKS, saved, without, word_array
 SYMBOLS = "#*$%&|<>"
 
 
-#: Measure, and how far from its group's median a document may lie even where the group hardly varies.
-MEASURES = {"mean_word_chars": 2.0, "symbol_share": 0.03, "dup_line_share": 0.4, "repeat_share": 0.45}
+@dataclass(frozen=True)
+class Limit:
+    """How far a document may lie from its group's median: ``times`` as far as the group's tail on that side.
+
+    The tail starts where the share ``tail`` of the group lies beyond.  ``least`` is the distance allowed in
+    groups that hardly vary.
+    """
+
+    tail: float
+    times: float
+    least: float
+
+
+#: Symbols come as whole junk documents, which may be a tenth of a group, so their tail starts further in.
+MEASURES = {
+    "mean_word_chars": Limit(0.25, 12, 0.5),
+    "symbol_share": Limit(0.25, 12, 0.03),
+    "dup_line_share": Limit(0.01, 4, 0.05),
+    "repeat_share": Limit(0.01, 4, 0.05),
+}
 
 
 def measure(documents: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -62,7 +81,6 @@ def judge(
     columns: Sequence[str] = ("doc_id", "lang", "source"),
     min_words: int = 50,
     max_repeat_percent: int = 50,
-    spread: float = 6.0,
     min_group: int = 100,
 ) -> DataFrame:
     """Judge every document by fixed base rules, then by limits learned from documents like it.
@@ -70,8 +88,8 @@ def judge(
     A document fails the base rules with fewer than ``min_words`` words, or with more than
     ``max_repeat_percent`` percent of them in repeated windows.  For the rest, quantile sketches of each
     measure are built per language and source and merged to languages and to the whole corpus.  A
-    document passes while every measure lies within ``spread`` interquartile ranges of its group's
-    median, or within the distance given in ``MEASURES`` where that is more.  Groups with fewer than
+    document passes while every measure lies within the limits that its group's own tails set around the
+    median (see ``MEASURES``).  Groups with fewer than
     ``min_group`` documents take the limits of their language, small languages those of the corpus.
 
     Returns one row per input row: a struct ``row`` with the input's ``columns``, the counts of
@@ -94,7 +112,7 @@ def judge(
         }),
         "quality-measures",
     )
-    limits = saved(_limits(measured.where("not base_failed"), spread, min_group), "quality-limits")
+    limits = saved(_limits(measured.where("not base_failed"), min_group), "quality-limits")
     near = F.lit(True)
     for name in MEASURES:
         near = near & F.col(name).between(F.col("limits")[name]["low"], F.col("limits")[name]["high"])
@@ -105,7 +123,7 @@ def judge(
     )
 
 
-def _limits(measured: DataFrame, spread: float, min_group: int) -> DataFrame:
+def _limits(measured: DataFrame, min_group: int) -> DataFrame:
     """The accepted range of each measure per language and source, from merged quantile sketches."""
     sketches = saved(
         measured.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES)),
@@ -115,10 +133,10 @@ def _limits(measured: DataFrame, spread: float, min_group: int) -> DataFrame:
 
     def ranges(groups: DataFrame, name: str) -> DataFrame:
         fields = []
-        for measure_name, least in MEASURES.items():
-            low, middle, high = (F.kll_sketch_get_quantile_double(measure_name, F.lit(q)) for q in (0.25, 0.5, 0.75))
-            reach = F.greatest(F.lit(least), spread * (high - low))
-            fields.append(F.struct((middle - reach).alias("low"), (middle + reach).alias("high")).alias(measure_name))
+        for measure_name, limit in MEASURES.items():
+            low, middle, high = (F.kll_sketch_get_quantile_double(measure_name, F.lit(q)) for q in (limit.tail, 0.5, 1 - limit.tail))
+            below, above = (F.greatest(F.lit(limit.least), limit.times * d) for d in (middle - low, high - middle))
+            fields.append(F.struct((middle - below).alias("low"), (middle + above).alias("high")).alias(measure_name))
         return groups.withColumn(name, F.struct(*fields)).drop(*MEASURES)
 
     own = ranges(sketches, "own").selectExpr("lang as of_lang", "source as of_source", "n", "own")
