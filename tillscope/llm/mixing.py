@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillscope.llm.common import saved, word_count
 
+TOP_BRANCHES = 1024
+
 
 def source_targets(
     totals: DataFrame, weights: Sequence[int] = (5, 2, 1), share: float = 1.0, max_repeats: int = 3
@@ -40,28 +43,49 @@ def source_targets(
     )
 
 
-def split_quotas(quotas: np.ndarray, shards: int, seed: int) -> np.ndarray:
-    """Deal each source's number of blocks out to ``shards``; returns one row per shard, one column per source.
+@dataclass(frozen=True)
+class Branch:
+    """The shards from ``first`` up to ``last`` and how many blocks of each source they get together."""
+
+    first: int
+    last: int
+    blocks: np.ndarray
+
 
-    The shards are halved again and again.  How many blocks of each source go to the left half is one
-    draw from the multivariate hypergeometric distribution, as if all blocks had been shuffled, so sums
-    by source are exact and shards differ by one block at most.
+def split(branch: Branch, shards: int, total: int, seed: int, size: int = 1) -> Iterator[Branch]:
+    """Halve a branch again and again until its parts have at most ``size`` shards.
+
+    How many blocks of each source go to the left half is one draw from the multivariate hypergeometric
+    distribution, as if all ``total`` blocks had been shuffled, so sums by source are exact and shards
+    differ by one block at most.  Every branch draws by a seed of its own, so it doesn't matter where it is split.
+    """
+    if branch.last - branch.first <= size:
+        yield branch
+        return
+    middle = (branch.first + branch.last) // 2
+    wanted = total * middle // shards - total * branch.first // shards
+    left = np.random.default_rng([seed, branch.first, branch.last]).multivariate_hypergeometric(branch.blocks, wanted)
+    yield from split(Branch(branch.first, middle, left), shards, total, seed, size)
+    yield from split(Branch(middle, branch.last, branch.blocks - left), shards, total, seed, size)
+
+
+def split_quotas(spark: SparkSession, quotas: np.ndarray, shards: int, seed: int) -> DataFrame:
+    """Deal each source's number of blocks out to ``shards``: ``place`` of the source in ``quotas``, ``shard``, ``quota``.
+
+    The driver splits the top of the tree, into ``TOP_BRANCHES`` parts at most; the tasks split the rest.
     """
     total = int(quotas.sum())
-    edges = [total * i // shards for i in range(shards + 1)]
-    dealt = np.zeros((shards, len(quotas)), dtype=np.int64)
+    tops = split(Branch(0, shards, np.asarray(quotas, np.int64)), shards, total, seed, -(-2 * shards // TOP_BRANCHES))
+    rows = [(b.first, b.last, b.blocks.tolist()) for b in tops]
 
-    def halve(first: int, last: int, left: np.ndarray) -> None:
-        if last - first == 1:
-            dealt[first] = left
-            return
-        middle = (first + last) // 2
-        draw = np.random.default_rng([seed, first, last]).multivariate_hypergeometric(left, edges[middle] - edges[first])
-        halve(first, middle, draw)
-        halve(middle, last, left - draw)
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for row in (row for batch in batches for row in batch.itertuples()):
+            for leaf in split(Branch(row.first, row.last, np.array(row.blocks, np.int64)), shards, total, seed):
+                place = np.flatnonzero(leaf.blocks)
+                yield pd.DataFrame({"place": place, "shard": leaf.first, "quota": leaf.blocks[place]})
 
-    halve(0, shards, np.asarray(quotas, dtype=np.int64))
-    return dealt
+    branches = spark.createDataFrame(rows, "first long, last long, blocks array<long>")
+    return branches.repartition("first").mapInPandas(deal, "place long, shard long, quota long")
 
 
 def _fill(rows: pd.DataFrame) -> pd.DataFrame:
@@ -121,13 +145,13 @@ def mix(
 ) -> tuple[DataFrame, DataFrame]:
     """Choose which documents the mix takes, how often, and into which output shard each copy goes.
 
-    ``documents`` has ``doc_id``, ``source`` and ``size``; further columns are carried along.  Documents
+    ``documents`` has ``doc_id``, ``source`` and ``size``; further columns are carried along, whatever their names.  Documents
     are hashed into blocks of about ``block_size`` within their source.  A source that needs r times its
     size gives all blocks floor(r) times, then blocks in random order until the next would exceed the
     target, and from that one and those after it the documents that still fit: it ends short of its target
     by less than its smallest document left out.  :func:`split_quotas` deals the blocks out to shards.
 
-    Returns the mix (the input's columns, ``copy`` from 1 and ``shard``) and the table of
+    Returns the mix (the input's columns, ``copy`` from 1 and ``shard``, which replace columns of these names) and the table of
     :func:`source_targets`.  Documents of size 0 or NULL add nothing and are left out; rows with the
     same ``doc_id`` are taken together.  One row per source reaches the driver.  Reruns choose alike.
     """
@@ -139,8 +163,9 @@ def mix(
     sources = saved(source_targets(totals, weights, share, max_repeats), "source-targets")
 
     of_source = sources.withColumnRenamed("source", "_source").withColumn("n_blocks", F.ceil(F.col("source_size") / block_size))
+    kept = [F.col(c) for c in documents.columns if c not in ("copy", "shard")]
     placed = (
-        documents.where("size > 0").join(of_source, F.col("source").eqNullSafe(F.col("_source")))
+        documents.where("size > 0").select("doc_id", "source", "size", F.struct(*kept).alias("_row")).join(of_source, F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("block", F.pmod(random("doc_id"), "n_blocks"))
         .drop("_source", "n_blocks", "source_size", "target")
     )
@@ -178,7 +203,7 @@ def mix(
         placed.join(dealt, ["source_no", "block"])
         .join(filled, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("source_no") == F.col("_of")), "left")
         .where("not partly or _fits")
-        .select(*documents.columns, "copy", "shard")
+        .select("_row.*", "copy", "shard")
     )
     return mixed, sources
 
@@ -187,13 +212,9 @@ def _deal(draws: DataFrame, blocks_per_shard: int, seed: int) -> DataFrame:
     """Give every drawn block its shard: each shard takes its quota of a source's blocks in random order."""
     counts = draws.groupBy("source_no").count().orderBy("source_no").toPandas()
     quotas = counts["count"].to_numpy(dtype=np.int64)
-    shards = max(1, -(-int(quotas.sum()) // blocks_per_shard))
-    dealt = split_quotas(quotas, shards, seed)
-    shard, source = np.nonzero(dealt)
-    runs = draws.sparkSession.createDataFrame(
-        pd.DataFrame({"source_no": counts["source_no"].to_numpy()[source], "shard": shard, "quota": dealt[shard, source]}),
-        "source_no int, shard long, quota long",
-    )
+    dealt = split_quotas(draws.sparkSession, quotas, max(1, -(-int(quotas.sum()) // blocks_per_shard)), seed)
+    numbers = F.array(*map(F.lit, counts["source_no"].tolist())).cast("array<int>")
+    runs = saved(dealt.select(F.get(numbers, F.col("place").cast("int")).alias("source_no"), "shard", "quota"), "mix-quotas")
     in_turn = Window.partitionBy("source_no").orderBy("shard")
     places = runs.withColumn("last", F.sum("quota").over(in_turn)).select(
         "source_no", "shard", F.explode(F.sequence(F.col("last") - F.col("quota") + 1, "last")).alias("turn")
