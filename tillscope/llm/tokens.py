@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from array import array
 from collections.abc import Callable, Iterator
 from functools import cache
 
@@ -55,7 +56,7 @@ def word_encoder(tokenizer_file: str, special_names: bool) -> tuple[Callable[[li
     marks: dict[str, bytes] = {}
 
     def fresh(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, id_type).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array(id_type.char, e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(texts: list[str]) -> list[bytes]:
         if len(known) > CACHED_WORDS:
@@ -65,7 +66,7 @@ def word_encoder(tokenizer_file: str, special_names: bool) -> tuple[Callable[[li
         new = {w for words, ids in zip(split, found) if None in ids for w, i in zip(words[1:], ids) if i is None}
         new = {w: w.rstrip(MARKS) for w in new if w and not w[0].isspace() and not w[-1].isspace()}
         new = {w: bare if bare[-1:].isalpha() else w for w, bare in new.items()}
-        if bare := sorted(w for w in set(new.values()) if w not in known):
+        if bare := [w for w in set(new.values()) if w not in known]:
             known.update(zip(bare, fresh([" " + w for w in bare])))
         if unseen := {w[len(bare) :] for w, bare in new.items()} - marks.keys():
             marks.update(zip(unseen, fresh(list(unseen))))
