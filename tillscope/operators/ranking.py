@@ -49,11 +49,15 @@ def cumulative_counts(
     if buckets is None:
         counts = cut_lineage(counts)
         buckets = -(-counts.count() // RANGE_ROWS)
-    if buckets > 1:
-        # Stored, because what a range holds must not change between the jobs that read it.
-        b = cut_lineage(counts.repartitionByRange(buckets, *groups, order_col).withColumn("__b", F.spark_partition_id()))
-    else:
-        b = counts.withColumn("__b", F.lit(0))
+    if buckets <= 1:
+        group = Window.partitionBy(*groups)
+        smaller = group.orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+        return counts.select(
+            "*", *(F.coalesce(F.sum(c).over(smaller), F.lit(0)).alias(f"{c}_before") for c in sum_cols),
+            *(F.sum(c).over(group).alias(f"{c}_total") for c in sum_cols),
+        )
+    # Stored, because what a range holds must not change between the jobs that read it.
+    b = cut_lineage(counts.repartitionByRange(buckets, *groups, order_col).withColumn("__b", F.spark_partition_id()))
     within = Window.partitionBy(*groups, "__b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     b = b.select("*", *[F.coalesce(F.sum(c).over(within), F.lit(0)).alias(f"__{c}_in") for c in sum_cols])
     per_bucket = b.groupBy(*groups, "__b").agg(*[F.sum(c).alias(f"__{c}_t") for c in sum_cols])
