@@ -116,6 +116,7 @@ def reports() -> dict[str, Report]:
         "segment_profiles": segmentation.segment_profiles,
         "segment_silhouette": segmentation.segment_silhouette,
         "segment_silhouette_sampled": segmentation.segment_silhouette_sampled,
+        "segment_silhouette_bounded": segmentation.segment_silhouette_bounded,
         "segmentation_job": segmentation.segmentation_job,
         "rfm_segment_migration": segmentation.rfm_segment_migration,
         "product_affinity": segmentation.product_affinity,

@@ -15,7 +15,7 @@ from tillscope.operators import attribution, commerce, experiments, reviews, sho
 from tillscope.operators import order_master as om
 from tillscope.plans.sqltext import div, money, pct, rhe, rhu
 from tillscope.session import scratch_path
-from tillscope.sources import read_table, read_tables, table_counts, write_csv, write_table
+from tillscope.sources import publish_csv, read_table, read_tables, table_counts, write_csv, write_table
 from tillscope.sources.schemas import SHOP_TABLES
 
 log = logging.getLogger(__name__)
@@ -401,23 +401,25 @@ def commerce_table_counts_report(spark: SparkSession, folder: str, fmt: str = "p
     return table_counts(read_tables(spark, folder, SHOP_TABLES, fmt))
 
 
-def commerce_exports_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def commerce_exports_job(spark: SparkSession, folder: str, out: str | None = None, database: str = "default") -> DataFrame:
     """Reporting export job: count the loaded tables, build the order master once, write three exports.
 
     The master is written as a Parquet table (partitioned by month) and every export reads that
     table, so the joins run once and a lost executor recomputes from the written table, not from
-    the raw inputs.  Each CSV export is written as a new version that supersedes earlier runs'
-    output (nothing is deleted).  Returns the monthly KPI table.
+    the raw inputs.  Each CSV export is a new version, shown by a catalog table of ``database`` that reporting
+    tools read under one name: ``shop_order_export``, ``shop_cohort_retention`` and ``shop_monthly_kpis``.  A rerun
+    replaces what they show; nothing is deleted.  Returns the monthly KPI table.
     """
     out = out or scratch_path(spark, "commerce_exports")
     counts = table_counts(read_tables(spark, folder, SHOP_TABLES))
     for row in counts.collect():
         log.info("loaded %s: %d rows", row["table_name"], row["rows"])
     master = read_order_master(spark, write_order_master(spark, folder, f"{out}/order_master"))
-    write_csv(om.order_export(master), f"{out}/order_export", single_file=False)
-    write_csv(om.retention_long(master).orderBy("cohort_month", "months_since_acquisition"), f"{out}/cohort_retention")
+    publish_csv(om.order_export(master), f"{out}/order_export", f"{database}.shop_order_export", single_file=False)
+    retention = om.retention_long(master).orderBy("cohort_month", "months_since_acquisition")
+    publish_csv(retention, f"{out}/cohort_retention", f"{database}.shop_cohort_retention")
     kpis = om.monthly_kpis(master)
-    write_csv(kpis.orderBy("order_month"), f"{out}/monthly_kpis")
+    publish_csv(kpis.orderBy("order_month"), f"{out}/monthly_kpis", f"{database}.shop_monthly_kpis")
     return kpis
 
 

@@ -21,6 +21,7 @@ from tillscope.operators import segmentation as seg
 from tillscope.session import cut_lineage, scratch_path
 from tillscope.functions import as_timestamp, ntz_literal
 from tillscope.operators.ranking import scalars
+from tillscope.operators.silhouette_tree import bounded_silhouette
 from tillscope.sources import read_table, table_stamp, write_csv, write_table
 
 log = logging.getLogger(__name__)
@@ -153,6 +154,11 @@ def segment_silhouette_sampled(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def segment_silhouette_bounded(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean silhouette of all customers with bounds on the exact value, for customer counts where all pairs are too many."""
+    return bounded_silhouette(clustered(spark, folder), seg.SCALED).select(F.lit(K).alias("k"), F.lit("euclidean").alias("metric"), "*")
+
+
 def kmeans_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Inertia and exact mean silhouette for k = 2..10 (diagnostic; the chosen k stays 5).
 

@@ -2,7 +2,8 @@
 
 Writers never delete: each run writes a new version folder ``<table>/v=<run id>`` (run ids sort by
 time), and readers take the newest finished version.  A rerun therefore supersedes earlier output
-without removing it, and a failed run never damages the previous version.
+without removing it, and a failed run never damages the previous version.  ``publish_csv`` gives an export
+one lasting name in the catalog, for reporting tools that know nothing of versions.
 """
 
 from __future__ import annotations
@@ -34,6 +35,35 @@ def write_csv(df: DataFrame, table: str, single_file: bool = True) -> str:
     return path
 
 
+def publish_csv(df: DataFrame, table: str, name: str, single_file: bool = True) -> str:
+    """Write ``df`` like ``write_csv`` and let catalog table ``name`` show it; returns the version folder.
+
+    The first call creates an external table.  Later calls move its location once the new version is
+    complete, so a reader of ``name`` sees the rows of exactly one run, and a failed run changes nothing.
+    A table of that name which is not such an export, or has other columns, raises ValueError before
+    anything is written.
+    """
+    spark = df.sparkSession
+    columns = [(f.name, f.dataType) for f in df.schema.fields]
+    known = spark.catalog.tableExists(name)
+    if known:
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is not an export: its own files would be lost from view")
+        if [(f.name, f.dataType) for f in spark.table(name).schema.fields] != columns:
+            raise ValueError(f"{name} has other columns than this export; publish it under a new name")
+    version = write_csv(df, table, single_file)
+    if known:
+        location = version.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(
+            name, path=version, source="csv", schema=df.schema, header="true", multiLine="true", mode="FAILFAST",
+            timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+        )
+    return version
+
+
 def write_table(df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as Parquet into a new version of ``table``, optionally partitioned for pruning."""
     path = new_version(table)
