@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -226,6 +227,33 @@ def test_copies_of_a_text_count_once_in_fitting(spark):
         assert copied.code_lengths(text) == pytest.approx(once.code_lengths(text), rel=0.01)
 
 
+def test_code_lengths_match_a_plain_version():
+    texts = {"aa": [prose(1, 60), "ßäü öäß"], "bb": [prose(2, 60).upper(), prose(3, 20)], "cc": ["zz"]}
+    grams, seen = Counter(), {lang: Counter() for lang in texts}  # seen: (context, next byte)
+    for lang, own in texts.items():
+        data = "".join("\n\n\n" + t for t in own).encode()
+        for i in range(3, len(data)):
+            grams[lang, int.from_bytes(data[i - 3 : i + 1])] += 1
+            seen[lang].update((data[i - k : i], data[i]) for k in range(4))
+    together = Counter()
+    for (context, _), n in sum(seen.values(), Counter()).items():
+        together[context] += n
+
+    def bits(lang, context, byte):
+        after = {b: n for (c, b), n in seen[lang].items() if c == context} if together[context] >= 4 or not context else {}
+        if byte in after:
+            return -np.log2(after[byte] / (sum(after.values()) + len(after)))
+        shorter = bits(lang, context[1:], byte) if context else 8.0
+        return shorter - (np.log2(len(after) / (sum(after.values()) + len(after))) if after else 0.0)
+
+    counts = pd.DataFrame([(lang, gram, n) for (lang, gram), n in grams.items()], columns=["lang", "gram", "n"])
+    trees = language.build_trees(counts, least_context=4)
+    for text in (prose(1, 8), prose(9, 8), "ALPHA1 zz ß", "漢字 never seen", ""):
+        data = b"\n\n\n" + text.encode()
+        plain = [sum(bits(lang, data[i - 3 : i], data[i]) for i in range(3, len(data))) for lang in trees.languages]
+        assert trees.code_lengths(text) == pytest.approx(plain, rel=1e-5)
+
+
 def test_context_costs_are_probabilities(spark):
     trees = language.fit(spark.createDataFrame([("abracadabra abracadabra", "xx")], "text string, lang string"), least_context=1)
     symbols = len(np.unique(trees.symbol_of))

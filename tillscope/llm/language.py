@@ -4,7 +4,8 @@ Each language has a tree of byte contexts up to three bytes long with the counts
 A byte costs the bits that the longest known context gives it; where the byte never followed that
 context, the cost of escaping is added and the next shorter context is asked.  The language that codes a
 text in the fewest bits is the prediction.  Counts are frozen after fitting, so the costs are looked up
-in one table.
+in tables.  A language has costs of its own only for contexts that it has seen; elsewhere it points to those
+of its next shorter context.
 """
 
 from __future__ import annotations
@@ -24,12 +25,14 @@ PIECE = 1 << 20
 
 @dataclass
 class ContextTrees:
-    """The fitted languages: ``node_of`` maps three symbols to their longest known context, ``bits`` its costs."""
+    """The fitted languages: ``node_of`` maps three symbols to their longest known context, ``row_of`` maps
+    that to the row of each language in ``bits``, which has a cost for every next symbol."""
 
     languages: list[str]
     symbol_of: np.ndarray  # byte -> symbol; bytes unseen in fitting share symbol 0
     node_of: np.ndarray  # (symbols ** 3)
-    bits: np.ndarray  # (nodes * symbols, languages)
+    row_of: np.ndarray  # (languages, nodes)
+    bits: np.ndarray  # (rows * symbols)
 
     def code_lengths(self, text: str) -> np.ndarray:
         """Bits that each language needs for the whole text, worked through in bounded pieces."""
@@ -38,7 +41,8 @@ class ContextTrees:
         for start in range(ORDER, len(data), PIECE):
             s = self.symbol_of[data[start - ORDER : start + PIECE]]
             nodes = self.node_of[(s[:-3] * symbols + s[1:-2]) * symbols + s[2:-1]]
-            total += self.bits[nodes * symbols + s[3:]].sum(axis=0, dtype=np.float64)
+            for lang, rows in enumerate(self.row_of):
+                total[lang] += self.bits[rows[nodes] * symbols + s[3:]].sum(dtype=np.float64)
         return total
 
 
@@ -72,7 +76,7 @@ def fit(labelled: DataFrame, documents_per_language: int = 1000, least_context:
 
 
 def build_trees(counts: pd.DataFrame, least_context: int = 4) -> ContextTrees:
-    """Turn counts of four-byte runs into one table of costs (escape method C, no exclusion)."""
+    """Turn counts of four-byte runs into costs (escape method C, no exclusion)."""
     languages = sorted(counts["lang"].unique())
     gram, n = counts["gram"].to_numpy(np.int64), counts["n"].to_numpy(np.float64)
     seen = np.unique(gram & 255)
@@ -83,29 +87,32 @@ def build_trees(counts: pd.DataFrame, least_context: int = 4) -> ContextTrees:
     lang = np.searchsorted(languages, counts["lang"].to_numpy(str)) if languages else np.zeros(0, dtype=np.int64)
 
     # Shortest contexts first: each order starts from the costs of the context one byte shorter.
-    bits = np.full((1, size, len(languages)), np.log2(256.0))
+    bits = np.full((1, size), np.log2(256.0))
     node_of = np.zeros(1, dtype=np.int64)  # by the last k symbols; 0 is the context without any
-    tables = [bits]
+    row_of = np.zeros((len(languages), 1), dtype=np.int64)
     for order in range(ORDER + 1):
         context = np.zeros(len(gram), dtype=np.int64)
         for d in digits[ORDER - order : ORDER]:
             context = context * size + d
         known, inverse = np.unique(context, return_inverse=True)
         enough = np.bincount(inverse, weights=n, minlength=len(known)) >= (least_context if order else 0)
-        table = np.zeros((len(known), size, len(languages)))
-        np.add.at(table, (inverse, digits[ORDER], lang), n)
-        table, known = table[enough], known[enough]
-        shorter = np.concatenate(tables)[node_of[known % max(1, size ** max(0, order - 1))]] if order else np.broadcast_to(bits, table.shape)
-        total, kinds = table.sum(axis=1, keepdims=True), (table > 0).sum(axis=1, keepdims=True)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            escape = np.where(total > 0, -np.log2(kinds / (total + kinds)), 0.0)
-            cost = np.where(table > 0, -np.log2(table / (total + kinds)), escape + shorter)
-        first = sum(map(len, tables))
-        tables.append(cost)
+        place, known = np.cumsum(enough) - 1, known[enough]
+        rows = row_of[:, node_of[known % size ** max(0, order - 1)]]
+        tables = [bits]
+        for i in range(len(languages)):
+            seen_here = (lang == i) & enough[inverse]
+            own, at = np.unique(place[inverse[seen_here]], return_inverse=True)
+            table = np.zeros((len(own), size))
+            np.add.at(table, (at, digits[ORDER][seen_here]), n[seen_here])
+            total, kinds = table.sum(axis=1, keepdims=True), (table > 0).sum(axis=1, keepdims=True)
+            with np.errstate(divide="ignore"):
+                cost = np.where(table > 0, -np.log2(table / (total + kinds)), bits[rows[i, own]] - np.log2(kinds / (total + kinds)))
+            rows[i, own] = sum(map(len, tables)) + np.arange(len(own))
+            tables.append(cost)
         longer = np.tile(node_of, size) if order else node_of.copy()
-        longer[known] = first + np.arange(len(known))
-        node_of = longer
-    return ContextTrees(languages, symbol_of, node_of, np.concatenate(tables).reshape(sum(map(len, tables)) * size, len(languages)).astype(np.float32))
+        longer[known] = row_of.shape[1] + np.arange(len(known))
+        node_of, row_of, bits = longer, np.concatenate([row_of, rows], axis=1), np.concatenate(tables)
+    return ContextTrees(languages, symbol_of, node_of.astype(np.int32), row_of.astype(np.int32), bits.astype(np.float32).ravel())
 
 
 def predict(documents: DataFrame, trees: ContextTrees) -> DataFrame:
