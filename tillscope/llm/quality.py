@@ -141,7 +141,7 @@ def _limits(measured: DataFrame, min_group: int) -> DataFrame:
 
     own = ranges(sketches, "own").selectExpr("lang as of_lang", "source as of_source", "n", "own")
     by_lang = ranges(sketches.groupBy("lang").agg(*merged), "of_language").withColumnRenamed("n", "n_lang")
-    overall = ranges(sketches.agg(*merged), "overall").drop("n")
+    overall = ranges(sketches.agg(*merged).where("n > 0"), "overall").drop("n")  # an empty sketch has no quantiles
     return (
         own.join(by_lang, own.of_lang.eqNullSafe(by_lang.lang))
         .join(overall, F.lit(True))
