@@ -297,6 +297,11 @@ def test_silhouette_and_pca_match_numpy(spark):
     assert got["silhouette"] == pytest.approx(np.mean(sil), rel=1e-9) and got["sample_size"] == 120
     sampled = seg.silhouette(df, sample_size=60, block=50).first()
     assert sampled["sample_size"] == 60 and abs(sampled["silhouette"] - np.mean(sil)) < 0.05
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:  # groups on many partitions, some without points
+        assert seg.silhouette(df, block=1).first()["silhouette"] == pytest.approx(np.mean(sil), rel=1e-9)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     pca = seg.pca_projection(df.drop("cluster")).orderBy("customer_id").collect()
     cov = np.cov(pts.T)
     w, v = np.linalg.eigh(cov)
