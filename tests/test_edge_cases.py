@@ -302,6 +302,8 @@ def test_silhouette_and_pca_match_numpy(spark):
         assert seg.silhouette(df, block=1).first()["silhouette"] == pytest.approx(np.mean(sil), rel=1e-9)
         both = seg.silhouettes(df.withColumn("swapped", 2 - F.col("cluster")), ["cluster", "swapped"], block=1).collect()
         assert {r["clustering"]: r["silhouette"] for r in both} == pytest.approx(dict.fromkeys(["cluster", "swapped"], np.mean(sil)), rel=1e-9)
+        sampled = seg.silhouette(df, sample_size=60, block=1).first()
+        assert sampled["sample_size"] == 60 and abs(sampled["silhouette"] - np.mean(sil)) < 0.05
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     pca = seg.pca_projection(df.drop("cluster")).orderBy("customer_id").collect()
