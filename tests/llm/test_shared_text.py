@@ -135,6 +135,9 @@ def test_hard_negatives_match_all_pairs(spark, monkeypatch):
     table = spark.createDataFrame([(*r, "own") for r in rows + unusable], "vec_id long, label int, embedding array<float>, block string")
     got = [tuple(r) for r in hard_negatives.hard_negatives(table, F.col("vec_id") % 5 == 0).collect()]
     assert len(got) == len(set(got)) and set(got) == plain_negatives(rows, lambda i: i % 5 == 0)
+    # The anchors' copies for all stripes would outgrow any machine that had to hold them at once.
+    plan = hard_negatives.hard_negatives(table, F.col("vec_id") % 5 == 0)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [stripe" in plan
     assert hard_negatives.hard_negatives(table.limit(0), F.col("vec_id") % 5 == 0).count() == 0
     assert hard_negatives.hard_negatives(table, F.lit(False)).count() == 0
 

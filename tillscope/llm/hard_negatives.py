@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from tillscope.llm.common import saved
 
-#: Rows and anchors that are compared at once; their bounds take 2 * 8 bytes a pair.
+#: Rows and anchors that are compared at once; their bounds and scores take 3 * 8 bytes a pair.
 BLOCK_ROWS, GROUP_ANCHORS = 4096, 256
+#: Blocks are dealt into so many stripes at most, and the anchors are sent once to each.
+STRIPES = 96
 
 
 def spanning_tree(points: np.ndarray) -> tuple[list[int], np.ndarray, np.ndarray]:
@@ -46,17 +48,23 @@ def search(
     lengths = np.sqrt((rows**2).sum(axis=1)) * (1 + 1e-9)
     low, high = (np.empty((len(anchors), len(rows))) for _ in "lh")
     order, parent, distance = spanning_tree(anchors)
+    exact = None
     for i in order:
-        if i == order[0]:
+        if exact is not None:
+            low[i] = high[i] = exact[i]
+        elif i == order[0]:
             low[i] = high[i] = rows @ anchors[i]
         else:
             reach = distance[i] * lengths + 1e-3
             low[i], high[i] = low[parent[i]] - reach, high[parent[i]] + reach
         chosen = np.flatnonzero(wanted(i, low[i], high[i]))
-        if 2 * len(chosen) > len(rows):  # scoring all is then faster than picking rows, and gives its children exact bounds
-            low[i] = high[i] = rows @ anchors[i]
-        elif i != order[0]:
-            low[i, chosen] = high[i, chosen] = rows[chosen] @ anchors[i]
+        if exact is None and i != order[0]:
+            if 2 * len(chosen) > len(rows):  # these anchors are too far apart for bounds; one product of all is then fastest
+                exact = anchors @ rows.T
+                low[i] = high[i] = exact[i]
+                chosen = np.flatnonzero(wanted(i, low[i], high[i]))
+            else:
+                low[i, chosen] = high[i, chosen] = rows[chosen] @ anchors[i]
         yield i, chosen, low[i, chosen]
 
 
@@ -101,7 +109,8 @@ def hard_negatives(
 
     Returns ``anchor_id``, ``positive_id``, ``rank`` from 1, ``negative_id``, ``positive_score`` and
     ``negative_score``.  An anchor without positives or negatives in range gives no rows.  Every anchor meets
-    every block of rows once for each of the two searches, in tasks of bounded size.
+    every block of rows once for each of the two searches.  Anchors are shuffled to the rows, never sent whole to one
+    machine, and pairs of a block and a group of anchors pass through a task one after another.
     """
     number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
     whole = F.transform("embedding", lambda x: F.floor(scale * x.cast("double")))
@@ -115,11 +124,14 @@ def hard_negatives(
     sizes = usable.agg(F.count(F.lit(1)).alias("rows"), F.count_if("is_anchor").alias("anchors")).first()
     n_blocks, n_groups = -(-max(sizes["rows"], 1) // BLOCK_ROWS), -(-max(sizes["anchors"], 1) // GROUP_ANCHORS)
     part = lambda count: F.pmod(F.xxhash64("vec_id"), F.lit(count))
-    blocks = saved(_packed(usable, part(n_blocks), "block"), "vector-blocks").repartition(n_blocks)
+    n_stripes = min(n_blocks, STRIPES)
+    blocks = saved(_packed(usable, part(n_blocks), "block"), "vector-blocks").withColumn("stripe", F.col("block") % n_stripes)
     groups = saved(_packed(usable.where("is_anchor"), part(n_groups), "anchor"), "anchor-groups")
 
     def place(groups: DataFrame) -> DataFrame:
-        return blocks.join(groups.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long")))), "block")
+        stripes = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_stripes - 1).cast("long")))
+        copies = groups.withColumn("stripe", stripes).repartition(n_stripes, "stripe")
+        return blocks.repartition(n_stripes, "stripe").join(copies.hint("merge"), "stripe")
 
     found = place(groups).mapInPandas(_positives(n_positives), "anchor_id long, positive_id long, score long")
     ranked = Window.partitionBy("anchor_id").orderBy(F.desc("score"), "positive_id")
