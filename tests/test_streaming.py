@@ -79,3 +79,12 @@ def test_late_rows_are_kept_across_files_and_restarts(spark, odd):
         replayed = run(spark, staged, f"{state}/table", f"{state}/other")
         distinct = duckdb.connect().execute(f"SELECT count(DISTINCT {key}) FROM read_parquet('{source}')").fetchone()[0]
         assert stored == replayed == distinct
+
+
+def test_many_small_files_need_few_batches_and_stored_keys_are_shuffled(spark, sf001):
+    feed, state = _split_feed(os.path.join(sf001, "transactions.parquet"), 6), tempfile.mkdtemp(prefix="tillscope-state-")
+    for files, progress, batches in ((None, "by-size", 1), (2, "by-number", 3)):
+        ingest.ingest_transactions(spark, feed, f"{state}/{progress}", f"{state}/progress/{progress}", files_per_batch=files)
+        assert len([x for x in os.listdir(f"{state}/progress/{progress}/commits") if x.isdigit()]) == batches
+    rows = spark.read.parquet(feed)
+    assert "SortMergeJoin" in ingest._not_stored(rows, rows.limit(3), "transaction_id")._jdf.queryExecution().executedPlan().toString()

@@ -1,4 +1,7 @@
-"""Streaming reports over a folder's feeds; each run keeps its state in a fresh shared folder."""
+"""Streaming reports over a folder's feeds; each run keeps its state in a fresh shared folder.
+
+Feeds are read in micro-batches by size, because a feed may have many small files.
+"""
 
 from __future__ import annotations
 
@@ -13,26 +16,26 @@ from tillscope.streaming import ingest, profiles
 def transactions_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the transaction feed into a clean table holding each transaction once."""
     state = scratch_path(spark, "transactions_clean")
-    return ingest.ingest_transactions(spark, table_path(folder, "transactions"), f"{state}/table", f"{state}/checkpoint")
+    return ingest.ingest_transactions(spark, table_path(folder, "transactions"), f"{state}/table", f"{state}/checkpoint", files_per_batch=None)
 
 
 def daily_fraud_kpis_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Daily fraud KPIs maintained from the transaction feed read as a stream."""
     state = scratch_path(spark, "daily_fraud_kpis")
-    return ingest.run_daily_fraud_kpis(spark, table_path(folder, "transactions"), f"{state}/table", f"{state}/checkpoint")
+    return ingest.run_daily_fraud_kpis(spark, table_path(folder, "transactions"), f"{state}/table", f"{state}/checkpoint", files_per_batch=None)
 
 
 def conversion_funnel_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Per-channel funnel maintained from the session log read as a stream."""
     state = scratch_path(spark, "conversion_funnel")
-    return ingest.run_conversion_funnel(spark, table_path(folder, "web_sessions"), f"{state}/table", f"{state}/checkpoint")
+    return ingest.run_conversion_funnel(spark, table_path(folder, "web_sessions"), f"{state}/table", f"{state}/checkpoint", files_per_batch=None)
 
 
 def chargeback_matching_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Every chargeback with its transaction's account, matched from the two feeds as they arrive."""
     state = scratch_path(spark, "chargeback_matches")
     feeds = (table_path(folder, name) for name in ("transactions", "chargebacks"))
-    return ingest.match_chargebacks(spark, *feeds, f"{state}/table", f"{state}/checkpoint")
+    return ingest.match_chargebacks(spark, *feeds, f"{state}/table", f"{state}/checkpoint", files_per_batch=None)
 
 
 def account_fraud_shift_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +47,7 @@ def transaction_profiles_job(spark: SparkSession, folder: str) -> DataFrame:
     """Take in the transaction feed, renew the summaries of changed days, and profile 30 days up to each day."""
     state = scratch_path(spark, "transaction_profiles")
     stored = ingest.ingest_transactions(
-        spark, table_path(folder, "transactions"), f"{state}/table", f"{state}/checkpoint", with_day=True
+        spark, table_path(folder, "transactions"), f"{state}/table", f"{state}/checkpoint", files_per_batch=None, with_day=True
     )
     return profiles.trailing_profiles(profiles.renew_daily_profiles(stored, "transaction_date", f"{state}/profiles"))
 
