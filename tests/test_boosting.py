@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tillscope.operators import boosting
 from tillscope.operators.boosting import BoostedTrees, train_boosted_trees
 from tillscope.session import scratch_path
 
@@ -35,6 +36,16 @@ def test_first_split_has_the_greatest_gain(train, rows):
     assert tree.leaf == pytest.approx([-slope[s].sum() / (curve[s].sum() + 1) for s in (left, ~left)])
 
 
+def test_sums_stay_on_the_executors(train, monkeypatch):
+    """The driver gets the chosen splits only: with many blocks, their sums would be gigabytes over all rounds."""
+    here, plain = [], boosting._best_splits
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 100)
+    several = train_boosted_trees(train, ["x", "flag"], "label", "weight", rounds=2, max_depth=2)
+    monkeypatch.setattr(boosting, "_best_splits", lambda *a: here.append(1) or plain(*a))
+    again = train_boosted_trees(train, ["x", "flag"], "label", "weight", rounds=2, max_depth=2)
+    assert not here and [t.feature for t in again.trees] == [t.feature for t in several.trees]
+
+
 def test_each_round_lowers_the_loss_and_a_saved_model_scores_alike(spark, train):
     features = ["x", "flag", "noise"]
     loss = F.avg(-F.col("weight") * F.log(F.when(F.col("label") == 1, F.col("p")).otherwise(1 - F.col("p"))))
